@@ -197,5 +197,3 @@ def monthly_reports(events: DataFrame, limits: Mapping[str, int] | None = None)
     counts = hotel_segment_counts(dated, extra_keys=["month"])
     return reports_from_segment_counts(counts, limits, partition_cols=["month"])
 
-
-REPORT_ORDER = [F.col("report"), F.col("rank")]
