@@ -16,10 +16,13 @@ def test_combined_job_scans_the_input_once(spark, sf001):
     assert plan.count("FileScan parquet") == 1
 
 
-def test_combined_job_reads_only_the_columns_it_needs(spark, sf001):
-    plan = plan_text(jobs.all_reports(spark, sf001))
-    for column in ["date_time", "user_id", "cnt", "hotel_cluster", "srch_co"]:
-        assert column not in plan.split("ReadSchema")[1].split("\n")[0]
+def test_combined_job_reads_only_the_columns_it_needs(spark, sf001, capsys):
+    jobs.all_reports(spark, sf001).explain("formatted")
+    read_schema = capsys.readouterr().out.split("ReadSchema: ")[1].split("\n")[0]
+    assert read_schema == (
+        "struct<user_location_country:int,srch_adults_cnt:string,srch_children_cnt:int,"
+        "is_booking:tinyint,hotel_continent:int,hotel_country:int,hotel_market:int>"
+    )
 
 
 def test_flag_filters_reach_the_scan(spark, sf001):
