@@ -25,9 +25,11 @@ def test_combined_job_reads_only_the_columns_it_needs(spark, sf001, capsys):
     )
 
 
-def test_flag_filters_reach_the_scan(spark, sf001):
-    plan = plan_text(jobs.top_domestic_countries(spark, sf001))
-    assert "PushedFilters: [IsNotNull(is_booking), EqualTo(is_booking,1)" in plan
+def test_flag_filters_reach_the_scan(spark, sf001, capsys):
+    jobs.top_domestic_countries(spark, sf001).explain("formatted")
+    pushed = capsys.readouterr().out.split("PushedFilters: ")[1].split("\n")[0]
+    assert "EqualTo(is_booking,1)" in pushed
+    assert "IsNotNull(user_location_country)" in pushed and "IsNotNull(hotel_country)" in pushed
 
 
 def test_top_k_is_a_take_ordered(spark, sf001):
