@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.csv_text import fits_type, is_blank, split_fields, unquote
+from staylens.functions.csv_text import field_count, fits_type, is_blank, leading_fields
 from staylens.schema import EVENT_SCHEMA
 
 FIELD_COUNT = len(EVENT_SCHEMA.fields)
@@ -19,23 +19,24 @@ def csv_line_quality(lines: DataFrame) -> DataFrame:
     non-blank lines and the header's share, picked with ``min_by`` on the line
     number, is subtracted, so no window or self-join is needed.
     """
-    fields = split_fields(F.col("line"))
+    names = list(EVENT_SCHEMA.fieldNames())
     bad_fields = F.lit(0)
-    for position, field in enumerate(EVENT_SCHEMA.fields):
-        text = unquote(F.get(F.col("fields"), position))
+    for field in EVENT_SCHEMA.fields:
+        text = F.col(f"fields.{field.name}")
         bad = (text != "") & ~fits_type(text, field.dataType)
         bad_fields = bad_fields + F.coalesce(bad.cast("int"), F.lit(0))
     per_line = (
         lines.select("file_name", "line_no", "line")
         .withColumn("blank", is_blank(F.col("line")))
-        .withColumn("fields", F.when(~F.col("blank"), fields))
+        .withColumn("fields", F.when(~F.col("blank"), leading_fields(F.col("line"), names)))
+        .withColumn("field_count", field_count(F.col("line")))
         .select(
             "file_name",
             "line_no",
             "blank",
             F.struct(
-                (F.size("fields") < FIELD_COUNT).cast("int").alias("short"),
-                (F.size("fields") > FIELD_COUNT).cast("int").alias("long"),
+                (F.col("field_count") < FIELD_COUNT).cast("int").alias("short"),
+                (F.col("field_count") > FIELD_COUNT).cast("int").alias("long"),
                 bad_fields.alias("bad"),
             ).alias("stats"),
         )
