@@ -8,10 +8,8 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +28,8 @@ SCORE_DECIMALS = 4
 PROPOSALS = 5
 BOOKING_WEIGHT = 4.0
 
-# Small-integer features that are one-hot encoded (codes outside 0..max fold
-# into an "other" slot).
-_CATEGORY_LIMITS = {"channel": 16, "posa_continent": 8, "srch_destination_type_id": 16}
+# Prior strength when turning per-value booking counts into log-odds weights.
+SMOOTHING = 20.0
 
 
 def _split(dated: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -40,35 +37,38 @@ def _split(dated: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _booking_features(events: DataFrame) -> DataFrame:
+    """Discrete search features (small integers), with ``day`` and ``label``.
+
+    Every feature is a bounded code, so the model below has a bounded number of
+    weights: counts are clipped, lead time and distance are bucketed on a log
+    scale, and NULL gets its own code.
+    """
     day = F.to_date(F.col("day"))
     check_in = F.try_to_date(F.col("srch_ci"), "yyyy-MM-dd")
     check_out = F.try_to_date(F.col("srch_co"), "yyyy-MM-dd")
-    lead = F.datediff(check_in, day)
-    stay = F.datediff(check_out, check_in)
-
-    def clipped(value: Column, low: float, high: float) -> Column:
-        return F.least(F.greatest(F.coalesce(value.cast("double"), F.lit(-1.0)), F.lit(low)), F.lit(high))
-
-    columns = {
-        "is_package": clipped(F.col("is_package"), 0, 1),
-        "is_mobile": clipped(F.col("is_mobile"), 0, 1),
-        "rooms": clipped(F.col("srch_rm_cnt"), 0, 8),
-        "children": clipped(F.col("srch_children_cnt"), -1, 9),
-        "adults": clipped(adult_count(), -1, 9),
-        "lead_log": F.log1p(clipped(lead, 0, 730)),
-        "lead_missing": lead.isNull().cast("double"),
-        "stay": clipped(stay, -1, 30),
-        "distance_log": F.log1p(clipped(F.col("orig_destination_distance"), 0, 20000)),
-        "distance_missing": F.col("orig_destination_distance").isNull().cast("double"),
-        "domestic": F.coalesce(
-            (F.col("user_location_country") == F.col("hotel_country")).cast("double"), F.lit(0.0)
-        ),
+
+    def code(value: Column, low: int, high: int) -> Column:
+        return F.coalesce(F.least(F.greatest(value.cast("int"), F.lit(low)), F.lit(high)), F.lit(low - 1))
+
+    def log_bucket(value: Column, high: int) -> Column:
+        return code(F.floor(F.log2(F.greatest(value, F.lit(0)) + 1)), 0, high)
+
+    features = {
+        "is_package": code(F.col("is_package"), 0, 1),
+        "is_mobile": code(F.col("is_mobile"), 0, 1),
+        "channel": code(F.col("channel"), 0, 15),
+        "posa_continent": code(F.col("posa_continent"), 0, 7),
+        "destination_type": code(F.col("srch_destination_type_id"), 0, 15),
+        "rooms": code(F.col("srch_rm_cnt"), 0, 5),
+        "children": code(F.col("srch_children_cnt"), 0, 5),
+        "adults": code(adult_count(), 0, 6),
+        "lead": log_bucket(F.datediff(check_in, day), 10),
+        "stay": code(F.datediff(check_out, check_in), 0, 15),
+        "distance": log_bucket(F.col("orig_destination_distance"), 15),
+        "domestic": code((F.col("user_location_country") == F.col("hotel_country")).cast("int"), 0, 1),
     }
-    for name, limit in _CATEGORY_LIMITS.items():
-        code = F.col(name)
-        columns[f"{name}_code"] = F.when((code >= 0) & (code < limit), code).otherwise(limit).cast("double")
-    label = F.col("is_booking").cast("double").alias("label")
-    return events.select("day", label, *[value.alias(name) for name, value in columns.items()])
+    label = F.col("is_booking").cast("int").alias("label")
+    return events.select("day", label, *[value.alias(name) for name, value in features.items()])
 
 
 def exact_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -93,39 +93,60 @@ def exact_auc(scored: DataFrame, score: str = "score", label: str = "label") ->
 
 
 def booking_propensity(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Train a booking classifier on older events and report its AUC on later ones.
+    """Train a booking model on older events and report its AUC on later ones.
 
     Labelled rows have a booking flag of exactly 0 or 1 and an event time that
-    starts with a date. The model is a logistic regression over search features
-    (package, device, rooms, party, lead time, stay length, distance, channel,
-    point of sale, destination type); the booking flag, the hotel cluster and
-    ``cnt`` are never features. Returns one row: train_rows, test_rows, auc.
+    starts with a date. The model is a smoothed naive Bayes over discrete search
+    features (package, device, channel, point of sale, destination type, rooms,
+    party, lead time, stay length, distance, domestic): one aggregation counts
+    bookings per (feature, value) in training, each value gets the log-odds of
+    its booking rate against the overall rate, and a row's score is the sum of
+    its values' weights. The booking flag, the hotel cluster and ``cnt`` are
+    never features. The weight table has one entry per feature value, a bounded
+    set, and is inlined into the scoring expression, so scoring is one pass with
+    no join. Returns one row: train_rows, test_rows, auc.
     """
     labelled = events.where(F.col("is_booking").isin(0, 1)).withColumn("day", event_date_text())
     labelled = labelled.where(F.col("day").isNotNull())
     train, test = _split(_booking_features(labelled), cutoff)
+    names = [c for c in train.columns if c not in {"day", "label"}]
 
-    categories = [f"{name}_code" for name in _CATEGORY_LIMITS]
-    encoded = [f"{name}_vec" for name in categories]
-    numeric = [c for c in train.columns if c not in {"day", "label", *categories}]
-    pipeline = Pipeline(
-        stages=[
-            OneHotEncoder(inputCols=categories, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=numeric + encoded, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=50),
-        ]
+    pairs = train.select(
+        "label",
+        F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in names])).alias("fv"),
     )
-    model = pipeline.fit(train)
-    probability = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(test).select(
-        F.round(probability, SCORE_DECIMALS).alias("score"), "label"
+    stats = pairs.groupBy("fv.feature", "fv.value").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("label").alias("bookings")
     )
-    counts = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(
+    totals = train.agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("bookings")).first()
+    weights = _log_odds_weights(stats.collect(), totals["rows"], totals["bookings"] or 0)
+
+    score = F.lit(0.0)
+    for name in names:
+        table = weights.get(name, {})
+        if table:
+            lookup = F.create_map(*[F.lit(x) for pair in sorted(table.items()) for x in pair])
+            score = score + F.coalesce(lookup[F.col(name)], F.lit(0.0))
+    scored = test.select(F.round(score, SCORE_DECIMALS).alias("score"), "label")
+    counts = F.broadcast(train.agg(F.count(F.lit(1)).alias("train_rows"))).crossJoin(
         test.agg(F.count(F.lit(1)).alias("test_rows"))
     )
     return counts.crossJoin(exact_auc(scored)).select("train_rows", "test_rows", "auc")
 
 
+def _log_odds_weights(stats: list, rows: int, bookings: int) -> dict[str, dict[int, float]]:
+    """Per feature value, the smoothed log-odds of booking minus the overall log-odds."""
+    if rows == 0:
+        return {}
+    prior = (bookings + 1.0) / (rows + 2.0)
+    base = math.log(prior / (1.0 - prior))
+    weights: dict[str, dict[int, float]] = {}
+    for row in stats:
+        rate = (row["bookings"] + SMOOTHING * prior) / (row["rows"] + SMOOTHING)
+        weights.setdefault(row["feature"], {})[row["value"]] = math.log(rate / (1.0 - rate)) - base
+    return weights
+
+
 def _top_clusters(weights: DataFrame, by: list[str], k: int) -> DataFrame:
     """Per ``by`` group, its ``k`` heaviest clusters as an ordered array."""
     window = Window.partitionBy(*by).orderBy(F.col("weight").desc(), F.col("hotel_cluster").asc())
