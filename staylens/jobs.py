@@ -204,3 +204,8 @@ def duplicate_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files that repeat an earlier file line for line."""
     return delivery_checks.duplicate_files(read_event_lines(spark, data_dir))
 
+
+
+def hotel_booking_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches, bookings and booking rate per hotel key."""
+    return reports.hotel_booking_rates(read_events(spark, data_dir))

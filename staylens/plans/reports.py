@@ -197,3 +197,22 @@ def monthly_reports(events: DataFrame, limits: Mapping[str, int] | None = None)
     counts = hotel_segment_counts(dated, extra_keys=["month"])
     return reports_from_segment_counts(counts, limits, partition_cols=["month"])
 
+
+
+def hotel_booking_rates(events: DataFrame) -> DataFrame:
+    """Per hotel key: searches, bookings and the share of its events that were bookings.
+
+    Only rows with a flag of exactly 0 or 1 count; ``booking_rate`` is
+    bookings / (searches + bookings), NULL for a key with neither.
+    """
+    counts = events.groupBy(*HOTEL_KEY).agg(
+        F.count_if(F.col("is_booking") == 0).alias("searches"),
+        F.count_if(F.col("is_booking") == 1).alias("bookings"),
+    )
+    labelled = F.col("searches") + F.col("bookings")
+    return counts.select(
+        *HOTEL_KEY,
+        "searches",
+        "bookings",
+        F.when(labelled > 0, F.col("bookings") / labelled).alias("booking_rate"),
+    )
