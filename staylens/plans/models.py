@@ -88,7 +88,9 @@ def exact_auc(scored: DataFrame, score: str = "score", label: str = "label") ->
         F.sum("neg").alias("neg"),
     )
     return totals.select(
-        (F.col("wins") / (F.col("pos").cast("double") * F.col("neg"))).alias("auc")
+        F.coalesce(F.col("pos"), F.lit(0)).alias("pos"),
+        F.coalesce(F.col("neg"), F.lit(0)).alias("neg"),
+        (F.col("wins") / (F.col("pos").cast("double") * F.col("neg"))).alias("auc"),
     )
 
 
@@ -128,10 +130,11 @@ def booking_propensity(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
             lookup = F.create_map(*[F.lit(x) for pair in sorted(table.items()) for x in pair])
             score = score + F.coalesce(lookup[F.col(name)], F.lit(0.0))
     scored = test.select(F.round(score, SCORE_DECIMALS).alias("score"), "label")
-    counts = F.broadcast(train.agg(F.count(F.lit(1)).alias("train_rows"))).crossJoin(
-        test.agg(F.count(F.lit(1)).alias("test_rows"))
+    return exact_auc(scored).select(
+        F.lit(totals["rows"]).cast("bigint").alias("train_rows"),
+        (F.col("pos") + F.col("neg")).cast("bigint").alias("test_rows"),
+        "auc",
     )
-    return counts.crossJoin(exact_auc(scored)).select("train_rows", "test_rows", "auc")
 
 
 def _log_odds_weights(stats: list, rows: int, bookings: int) -> dict[str, dict[int, float]]:
@@ -192,19 +195,17 @@ def hotel_cluster_top5(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
 
     by_destination = _top_clusters(popularity(["srch_destination_id"]), ["srch_destination_id"], PROPOSALS)
     by_market = _top_clusters(popularity(["hotel_market"]), ["hotel_market"], PROPOSALS)
-    overall = popularity([]).orderBy(F.col("weight").desc(), "hotel_cluster").limit(PROPOSALS)
-    overall_list = overall.agg(
-        F.sort_array(F.collect_list(F.struct(F.col("weight") * -1, "hotel_cluster"))).alias("r")
-    ).select(F.col("r.hotel_cluster").alias("overall"))
-
-    frequent = (
+    # The two five-cluster lists shared by every row are tiny and fixed in size,
+    # so they are fetched once and inlined as literal arrays.
+    overall_rows = popularity([]).orderBy(F.col("weight").desc(), "hotel_cluster").limit(PROPOSALS)
+    overall = _literal_clusters([r["hotel_cluster"] for r in overall_rows.collect()])
+    frequent_rows = (
         train.groupBy("hotel_cluster")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(*ranking_order(["hotel_cluster"]))
         .limit(PROPOSALS)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("count") * -1, "hotel_cluster"))).alias("r"))
-        .select(F.col("r.hotel_cluster").alias("baseline"))
     )
+    baseline = _literal_clusters([r["hotel_cluster"] for r in frequent_rows.collect()])
 
     pairs = test.select("srch_destination_id", "hotel_market").distinct()
     proposals = (
@@ -212,7 +213,6 @@ def hotel_cluster_top5(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
         .withColumnRenamed("clusters", "from_destination")
         .join(by_market, "hotel_market", "left")
         .withColumnRenamed("clusters", "from_market")
-        .crossJoin(overall_list)
         .select(
             "srch_destination_id",
             "hotel_market",
@@ -221,7 +221,7 @@ def hotel_cluster_top5(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
                     F.concat(
                         F.coalesce("from_destination", F.array().cast("array<int>")),
                         F.coalesce("from_market", F.array().cast("array<int>")),
-                        F.col("overall"),
+                        overall,
                     )
                 ),
                 1,
@@ -232,9 +232,13 @@ def hotel_cluster_top5(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
     same_pair = test["srch_destination_id"].eqNullSafe(proposals["srch_destination_id"]) & test[
         "hotel_market"
     ].eqNullSafe(proposals["hotel_market"])
-    scored = test.join(proposals, same_pair, "left").crossJoin(frequent)
+    scored = test.join(proposals, same_pair, "left")
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.coalesce(F.avg(_average_precision(F.col("proposed"), test["hotel_cluster"])), F.lit(0.0)).alias("map5"),
-        F.coalesce(F.avg(_average_precision(F.col("baseline"), test["hotel_cluster"])), F.lit(0.0)).alias("baseline_map5"),
+        F.coalesce(F.avg(_average_precision(baseline, test["hotel_cluster"])), F.lit(0.0)).alias("baseline_map5"),
     )
+
+
+def _literal_clusters(clusters: list[int]) -> Column:
+    return F.array(*[F.lit(c) for c in clusters]).cast("array<int>")
