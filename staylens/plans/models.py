@@ -2,8 +2,8 @@
 
 Both models train on events dated before a cut-off day and are scored on events
 from that day on, so the evaluation never looks at the future. Training,
-scoring and scoring metrics all run as Spark jobs; no rows pass through the
-driver.
+scoring and scoring metrics all run as Spark jobs; only fixed-size model tables
+(a weight per feature value, five-cluster lists) are fetched to Spark's driver.
 """
 
 from __future__ import annotations

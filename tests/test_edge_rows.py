@@ -119,6 +119,7 @@ def test_bad_limits_are_rejected(edge, limit):
 
 
 def test_adult_texts_read_as_specified(spark):
+    # Made-up adult-count texts for the test.
     texts = ["2", "02", "+2", "2.0", "2.9", "3.", " 2", "2 ", "2e0", "two", "", "２", "-1", "99999999999", None, "2\n"]
     df = spark.createDataFrame([Row(srch_adults_cnt=t) for t in texts], "srch_adults_cnt string")
     readings = {r["srch_adults_cnt"]: r["adults"] for r in adult_count_readings(df).collect()}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staylens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from staylens.sources import read_csv, read_events, read_events_csv, read_untyped_csv, resolve_source_uri
 
+# Made-up CSV lines for the test, one per reader rule.
 READER_LINES = ["b,a,c", "1,2,x", "bad,3,y", "4", "5,6,z,extra", ",,", '7,8,"p,q"', "", '9,9,""']
 
 
