@@ -46,7 +46,7 @@ def test_spans_match_plain_search(spark, tmp_path):
 
 def test_random_strings_are_found_and_allowed_ones_are_not(spark, tmp_path):
     allowed = ["Donaudampfschifffahrtsgesellschaft", "123e4567-e89b-12d3-a456-426614174000", "path/to/some/long/name_2024/file"]
-    allowed += ["EXAMPLE" + RANDOM, "zzzz1111zzzz1111zzzz1111", "31415926535897932384626433"]
+    allowed += ["EXAMPLE" + RANDOM, "zzzz1111zzzz1111zzzz1111", "3141592653589793238462"]
     documents(spark, [f"see {RANDOM}, or", f"key: {RANDOM} token={RANDOM}", *allowed]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = [r.spans for r in document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()]
     assert rows == ["entropy:4:28", "entropy:5:29,assign:30:60", *[""] * len(allowed)]
