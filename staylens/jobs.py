@@ -206,6 +206,11 @@ def duplicate_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def nightly_room_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and rooms booked per hotel key and night."""
+    return reports.nightly_room_demand(read_events(spark, data_dir))
+
+
 def hotel_booking_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches, bookings and booking rate per hotel key."""
     return reports.hotel_booking_rates(read_events(spark, data_dir))

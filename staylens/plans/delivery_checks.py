@@ -34,11 +34,9 @@ def csv_line_quality(lines: DataFrame) -> DataFrame:
             "file_name",
             "line_no",
             "blank",
-            F.struct(
-                (F.col("field_count") < FIELD_COUNT).cast("int").alias("short"),
-                (F.col("field_count") > FIELD_COUNT).cast("int").alias("long"),
-                bad_fields.alias("bad"),
-            ).alias("stats"),
+            (F.col("field_count") < FIELD_COUNT).cast("int").alias("short"),
+            (F.col("field_count") > FIELD_COUNT).cast("int").alias("long"),
+            bad_fields.alias("bad"),
         )
     )
     record = ~F.col("blank")
@@ -46,15 +44,13 @@ def csv_line_quality(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("blank")).alias("blank"),
         F.count_if(record).alias("non_blank"),
-        F.sum(F.when(record, F.col("stats.short"))).alias("short_all"),
-        F.sum(F.when(record, F.col("stats.long"))).alias("long_all"),
-        F.sum(F.when(record, F.col("stats.bad"))).alias("bad_all"),
-        F.min_by("stats", F.when(record, F.col("line_no"))).alias("header_stats"),
+        *[F.sum(F.when(record, F.col(c))).alias(f"{c}_all") for c in ("short", "long", "bad")],
+        *[F.min_by(c, F.when(record, F.col("line_no"))).alias(f"{c}_header") for c in ("short", "long", "bad")],
     )
     has_header = F.col("non_blank") > 0
 
     def header_share(name: str):
-        return F.when(has_header, F.col(f"header_stats.{name}")).otherwise(0)
+        return F.when(has_header, F.col(f"{name}_header")).otherwise(0)
 
     return per_file.select(
         "file_name",

@@ -19,8 +19,8 @@ from staylens.operators import ranking_order
 # First day of the evaluation period; earlier events are for training.
 DEFAULT_CUTOFF = "2014-09-01"
 
-# Scores are rounded to this many decimals, so the exact AUC is computed over a
-# bounded number of distinct scores (at most 10^4 + 1).
+# Scores are rounded to this many decimals. They lie within a few units of 0, so
+# the AUC is computed over some 10^5 distinct scores at most, whatever the input.
 SCORE_DECIMALS = 4
 
 # Clusters proposed per booking, and the weight of a booking against a search
@@ -43,15 +43,16 @@ def _booking_features(events: DataFrame) -> DataFrame:
     weights: counts are clipped, lead time and distance are bucketed on a log
     scale, and NULL gets its own code.
     """
-    day = F.to_date(F.col("day"))
+    day = F.try_to_date(F.col("day"), "yyyy-MM-dd")
     check_in = F.try_to_date(F.col("srch_ci"), "yyyy-MM-dd")
     check_out = F.try_to_date(F.col("srch_co"), "yyyy-MM-dd")
 
     def code(value: Column, low: int, high: int) -> Column:
-        return F.coalesce(F.least(F.greatest(value.cast("int"), F.lit(low)), F.lit(high)), F.lit(low - 1))
+        known = F.least(F.greatest(value.cast("int"), F.lit(low)), F.lit(high))
+        return F.when(value.isNull(), F.lit(low - 1)).otherwise(known)
 
     def log_bucket(value: Column, high: int) -> Column:
-        return code(F.floor(F.log2(F.greatest(value, F.lit(0)) + 1)), 0, high)
+        return code(F.when(value.isNotNull(), F.floor(F.log2(F.greatest(value, F.lit(0)) + 1))), 0, high)
 
     features = {
         "is_package": code(F.col("is_package"), 0, 1),
@@ -120,8 +121,11 @@ def booking_propensity(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
     stats = pairs.groupBy("fv.feature", "fv.value").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("label").alias("bookings")
     )
-    totals = train.agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("bookings")).first()
-    weights = _log_odds_weights(stats.collect(), totals["rows"], totals["bookings"] or 0)
+    counts = stats.collect()
+    # Every training row has one value of each feature, so any feature's counts give the totals.
+    one_feature = [row for row in counts if row["feature"] == names[0]]
+    train_rows = sum(row["rows"] for row in one_feature)
+    weights = _log_odds_weights(counts, train_rows, sum(row["bookings"] for row in one_feature))
 
     score = F.lit(0.0)
     for name in names:
@@ -131,7 +135,7 @@ def booking_propensity(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
             score = score + F.coalesce(lookup[F.col(name)], F.lit(0.0))
     scored = test.select(F.round(score, SCORE_DECIMALS).alias("score"), "label")
     return exact_auc(scored).select(
-        F.lit(totals["rows"]).cast("bigint").alias("train_rows"),
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         (F.col("pos") + F.col("neg")).cast("bigint").alias("test_rows"),
         "auc",
     )
@@ -172,25 +176,29 @@ def hotel_cluster_top5(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
     each (destination, cluster) and (market, cluster) pair, a booking counting
     ``BOOKING_WEIGHT`` times a search. A test booking gets its destination's top
     clusters, topped up from its market's and then from the overall list, five
-    distinct in all. Proposals depend only on (destination, market), so they are
-    built once per pair and joined to the test rows. Returns test_rows, map5 and
-    baseline_map5, the latter proposing the five most frequent training clusters
-    to everyone.
+    distinct in all. Returns test_rows, map5 and baseline_map5, the latter
+    proposing the five most frequent training clusters to everyone.
+
+    The log is read once, into a table of counts per (destination, market,
+    cluster), which is checkpointed. Everything else comes from that table, so a
+    market that holds much of the log is no more work than another.
     """
     dated = events.withColumn("day", event_date_text()).where(F.col("day").isNotNull())
-    train, test = _split(dated.where(F.col("hotel_cluster").isNotNull()), cutoff)
-    test = test.where(F.col("is_booking") == 1).select(
-        "srch_destination_id", "hotel_market", "hotel_cluster"
-    )
-    weighted = train.select(
-        "srch_destination_id",
-        "hotel_market",
-        "hotel_cluster",
-        F.when(F.col("is_booking") == 1, F.lit(BOOKING_WEIGHT)).otherwise(F.lit(1.0)).alias("w"),
+    older, booked = F.col("day") < cutoff, F.coalesce(F.col("is_booking") == 1, F.lit(False))
+    counts = (
+        dated.where(F.col("hotel_cluster").isNotNull())
+        .groupBy("srch_destination_id", "hotel_market", "hotel_cluster")
+        .agg(
+            F.count_if(older).alias("rows"),
+            F.sum(F.when(older, F.when(booked, BOOKING_WEIGHT).otherwise(1.0))).alias("w"),
+            F.count_if(~older & booked).alias("tests"),
+        )
+        .checkpoint(eager=True)
     )
+    train, test = counts.where("rows > 0"), counts.where("tests > 0")
 
     def popularity(by: list[str]) -> DataFrame:
-        keyed = weighted.where(F.col(by[0]).isNotNull()) if by else weighted
+        keyed = train.where(F.col(by[0]).isNotNull()) if by else train
         return keyed.groupBy(*by, "hotel_cluster").agg(F.sum("w").alias("weight"))
 
     by_destination = _top_clusters(popularity(["srch_destination_id"]), ["srch_destination_id"], PROPOSALS)
@@ -201,7 +209,7 @@ def hotel_cluster_top5(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
     overall = _literal_clusters([r["hotel_cluster"] for r in overall_rows.collect()])
     frequent_rows = (
         train.groupBy("hotel_cluster")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("rows").alias("count"))
         .orderBy(*ranking_order(["hotel_cluster"]))
         .limit(PROPOSALS)
     )
@@ -233,10 +241,14 @@ def hotel_cluster_top5(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
         "hotel_market"
     ].eqNullSafe(proposals["hotel_market"])
     scored = test.join(proposals, same_pair, "left")
+    def mean_precision(clusters: Column) -> Column:
+        total = F.sum(F.col("tests") * _average_precision(clusters, test["hotel_cluster"]))
+        return F.coalesce(total / F.sum("tests"), F.lit(0.0))
+
     return scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.coalesce(F.avg(_average_precision(F.col("proposed"), test["hotel_cluster"])), F.lit(0.0)).alias("map5"),
-        F.coalesce(F.avg(_average_precision(baseline, test["hotel_cluster"])), F.lit(0.0)).alias("baseline_map5"),
+        F.coalesce(F.sum("tests"), F.lit(0)).alias("test_rows"),
+        mean_precision(F.col("proposed")).alias("map5"),
+        mean_precision(baseline).alias("baseline_map5"),
     )
 
 

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.plans.reports import all_reports
 from staylens.plans.run_requests import ALL_REPORTS, REPORT_ARGUMENTS
-from staylens.schema import REPORT_TABLE_COLUMNS, REPORT_TABLE_SCHEMA, REPORTS
+from staylens.schema import REPORTS
 from staylens.sources.csv_reader import read_events_csv
 from staylens.sources.uri import LOCAL
 
 
+# Rows of each report that are printed at most; the returned table has all.
+PRINTED_ROWS = 100
+
+
 def format_report(report: str, rows: list) -> str:
     """A report as a plain-text table, like ``DataFrame.show`` prints it."""
     columns = (
@@ -38,8 +43,8 @@ def run_reports(
 
     ``report`` is 'couples', 'domestic', 'family' or 'all'; ``limit`` overrides
     the rows per report (for 'all', every report's). The input is scanned once
-    for all three reports; the result, at most the sum of the limits in rows, is
-    brought back once to print it and is returned as a table.
+    for all three reports. The returned table is persisted, as printing its first
+    PRINTED_ROWS rows has computed it; release it with ``unpersist()``.
     """
     if not path:
         raise ValueError("an input path is required")
@@ -50,9 +55,9 @@ def run_reports(
     limits = {name: (limit if name in chosen else 0) for name in REPORTS} if limit is not None else None
     if limit is None and report != ALL_REPORTS:
         limits = {name: 0 for name in REPORTS if name not in chosen}
-    result = all_reports(events, limits)
-    rows = result.orderBy("report", "rank").collect()
+    result = all_reports(events, limits).orderBy("report", "rank").persist()
     if echo:
+        rows = result.where(F.col("rank") <= PRINTED_ROWS).orderBy("report", "rank").collect()
         for name in chosen:
             print(format_report(name, [r for r in rows if r["report"] == name]))
-    return spark.createDataFrame([tuple(r[c] for c in REPORT_TABLE_COLUMNS) for r in rows], REPORT_TABLE_SCHEMA)
+    return result

@@ -216,3 +216,26 @@ def hotel_booking_rates(events: DataFrame) -> DataFrame:
         "bookings",
         F.when(labelled > 0, F.col("bookings") / labelled).alias("booking_rate"),
     )
+
+
+def nightly_room_demand(events: DataFrame) -> DataFrame:
+    """Stays and rooms taken per hotel key and night, from the dates of all bookings.
+
+    A booking counts if it has rooms and two real dates written yyyy-MM-dd, the
+    check-out the later. Equal stays are summed before they are laid out as nights,
+    so popular dates cost no more than others.
+    """
+    dates = {c: F.when(F.col(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd")) for c in ("srch_ci", "srch_co")}
+    stays = (
+        events.where(booked() & (F.col("srch_rm_cnt") > 0))
+        .select(*HOTEL_KEY, "srch_rm_cnt", dates["srch_ci"].alias("arrival"), dates["srch_co"].alias("departure"))
+        .where(F.col("departure") > F.col("arrival"))
+        .groupBy(*HOTEL_KEY, "arrival", "departure")
+        .agg(F.count("*").alias("stays"), F.sum("srch_rm_cnt").alias("rooms"))
+    )
+    nights = F.explode(F.sequence("arrival", F.date_sub("departure", 1)))
+    return (
+        stays.select(*HOTEL_KEY, nights.alias("night"), "stays", "rooms")
+        .groupBy(*HOTEL_KEY, "night")
+        .agg(F.sum("stays").alias("stays"), F.sum("rooms").alias("rooms"))
+    )
