@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions import (
     booked,
-    children_not_booked,
     domestic,
     not_booked,
     two_adults,
