@@ -5,7 +5,7 @@ inside whole-stage code generation and never calls back into Python.
 """
 
 from staylens.functions.adults import adult_count
-from staylens.functions.event_time import event_date_text, event_month, event_timestamp
+from staylens.functions.event_time import event_date_text, event_month, event_timestamp, exact_event_second
 from staylens.functions.predicates import (
     booked,
     children_not_booked,
@@ -26,6 +26,7 @@ __all__ = [
     "event_date_text",
     "event_month",
     "event_timestamp",
+    "exact_event_second",
     "no_children",
     "not_booked",
     "two_adults",

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Text that starts with a calendar date written yyyy-MM-dd.
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# The one shape that names a second: yyyy-MM-dd HH:mm:ss, and nothing after it.
+EXACT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 # Shapes the event time is delivered in, most common first.
 EVENT_TIME_FORMATS = (
     "yyyy-MM-dd HH:mm:ss",
@@ -37,3 +40,13 @@ def event_timestamp(column: Column | str = "date_time") -> Column:
     """The event time as a TIMESTAMP, trying each delivered shape; NULL when none fits."""
     text = _text(column)
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in EVENT_TIME_FORMATS])
+
+
+def exact_event_second(column: Column | str = "date_time") -> Column:
+    """Seconds from 1970 to the event time as its clock reads, whatever the session's time zone.
+
+    NULL unless the text is exactly ``yyyy-MM-dd HH:mm:ss`` with a real date and time.
+    """
+    text = _text(column)
+    instant = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(EXACT_TIME_PATTERN), F.unix_seconds(instant))

@@ -1,7 +1,8 @@
 """Ready-to-run jobs over a data folder.
 
 Each job takes a ``SparkSession`` and the folder holding the columnar tables
-(``stay_events.parquet``, ``stay_event_lines.parquet``, ``run_requests.parquet``)
+(``stay_events.parquet``, ``stay_event_lines.parquet``, ``run_requests.parquet``,
+``tracked_events.parquet``)
 and returns a lazy ``DataFrame``; nothing runs until the caller acts on it.
 """
 
@@ -19,10 +20,10 @@ from staylens.functions import (
 from staylens.operators import count_by_key as count_rows_by_key
 from staylens.operators import number_rows, ranking_order, single_partition
 from staylens.operators import top_k_by_count as top_k_rows_by_count
-from staylens.plans import data_checks, delivery_checks, estimates, models, reports
+from staylens.plans import data_checks, delivery_checks, estimates, models, reports, user_journeys
 from staylens.plans import run_requests as requests
 from staylens.schema import EVENT_COLUMNS, HOTEL_KEY
-from staylens.sources import read_event_lines, read_events, read_run_requests
+from staylens.sources import read_event_lines, read_events, read_run_requests, read_tracked_events
 
 # Size of the hotel-key leaderboard.
 LEADERBOARD_SIZE = 10
@@ -204,7 +205,6 @@ def duplicate_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_checks.duplicate_files(read_event_lines(spark, data_dir))
 
 
-
 def nightly_room_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays and rooms booked per hotel key and night."""
     return reports.nightly_room_demand(read_events(spark, data_dir))
@@ -213,3 +213,18 @@ def nightly_room_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_booking_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches, bookings and booking rate per hotel key."""
     return reports.hotel_booking_rates(read_events(spark, data_dir))
+
+
+def user_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' sessions with their searches, bookings and booking rate."""
+    return user_journeys.user_search_sessions(read_tracked_events(spark, data_dir))
+
+
+def booking_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches that led to each booking."""
+    return user_journeys.booking_paths(read_tracked_events(spark, data_dir))
+
+
+def similar_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hotel keys seen by the same users, for each hotel key."""
+    return user_journeys.similar_hotels(read_events(spark, data_dir))

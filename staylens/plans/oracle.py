@@ -1,7 +1,7 @@
 """DuckDB SQL stating what each query returns, for checking the Spark plans.
 
 The SQL reads views named after the tables (``stay_events``,
-``stay_event_lines``, ``run_requests``). Each statement lives in
+``stay_event_lines``, ``run_requests``, ``tracked_events``). Each statement lives in
 one file beside the plans, named for what it computes.
 """
 

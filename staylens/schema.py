@@ -75,3 +75,5 @@ REPORT_TABLE_COLUMNS = tuple(field.name for field in REPORT_TABLE_SCHEMA.fields)
 EVENTS_TABLE = "stay_events"
 EVENT_LINES_TABLE = "stay_event_lines"
 RUN_REQUESTS_TABLE = "run_requests"
+# The newer log: the same columns after a row id and an arrival time.
+TRACKED_EVENTS_TABLE = "tracked_events"

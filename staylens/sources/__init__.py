@@ -1,7 +1,7 @@
 """Sources: the columnar tables, delivered CSV files and their addresses."""
 
 from staylens.sources.csv_reader import read_csv, read_events_csv, read_untyped_csv
-from staylens.sources.tables import read_event_lines, read_events, read_run_requests
+from staylens.sources.tables import read_event_lines, read_events, read_run_requests, read_tracked_events
 from staylens.sources.uri import resolve_source_uri, source_uri_column
 
 __all__ = [
@@ -10,6 +10,7 @@ __all__ = [
     "read_events",
     "read_events_csv",
     "read_run_requests",
+    "read_tracked_events",
     "read_untyped_csv",
     "resolve_source_uri",
     "source_uri_column",

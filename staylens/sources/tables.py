@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.schema import EVENT_LINES_TABLE, EVENTS_TABLE, RUN_REQUESTS_TABLE
+from staylens.schema import EVENT_LINES_TABLE, EVENTS_TABLE, RUN_REQUESTS_TABLE, TRACKED_EVENTS_TABLE
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -30,3 +30,8 @@ def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted report jobs and their arguments."""
     return read_table(spark, data_dir, RUN_REQUESTS_TABLE)
+
+
+def read_tracked_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log with row ids and arrival times."""
+    return read_table(spark, data_dir, TRACKED_EVENTS_TABLE)

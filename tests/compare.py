@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("stay_events", "stay_event_lines", "run_requests")
+TABLES = ("stay_events", "stay_event_lines", "run_requests", "tracked_events")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
