@@ -8,6 +8,8 @@ and returns a lazy ``DataFrame``; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions import (
@@ -20,7 +22,7 @@ from staylens.functions import (
 from staylens.operators import count_by_key as count_rows_by_key
 from staylens.operators import number_rows, ranking_order, single_partition
 from staylens.operators import top_k_by_count as top_k_rows_by_count
-from staylens.plans import data_checks, delivery_checks, estimates, models, reports, user_journeys
+from staylens.plans import data_checks, delivery_checks, estimates, event_load, models, reports, user_journeys
 from staylens.plans import run_requests as requests
 from staylens.schema import EVENT_COLUMNS, HOTEL_KEY
 from staylens.sources import read_event_lines, read_events, read_run_requests, read_tracked_events
@@ -228,3 +230,15 @@ def booking_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five hotel keys seen by the same users, for each hotel key."""
     return user_journeys.similar_hotels(read_events(spark, data_dir))
+
+
+def score_tracked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking chance and five likely hotel clusters for each tracked event."""
+    return models.score_searches(read_events(spark, data_dir), read_tracked_events(spark, data_dir))
+
+
+def load_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered lines into a new folder beside the session's checkpoints; returns all records."""
+    folder = f"{spark.sparkContext.getCheckpointDir()}/loaded-events-{uuid.uuid4().hex}"
+    event_load.load_clean_events(read_event_lines(spark, data_dir), folder)
+    return event_load.loaded_records(spark, folder)

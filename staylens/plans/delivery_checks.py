@@ -67,36 +67,19 @@ def csv_line_quality(lines: DataFrame) -> DataFrame:
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """Files whose content repeats a file with a smaller name, line for line.
 
-    Content fingerprints are built per file in one aggregation: the line count,
-    the total length, and two XORs of 64-bit hashes of (line number, line), so
-    line order matters and no file is ever gathered into one row. Files sharing a
-    fingerprint are matched to the smallest such name, and each match is then
-    verified exactly by joining the two files' lines on line number; a hash
-    collision can therefore never report a false duplicate. Work is linear in the
-    number of lines: each file is compared with one representative, not with
-    every other copy.
+    One aggregation gives each file a fingerprint: its line count and the XOR of
+    240 bits of every line's SHA-256, taken with the line number so that order
+    matters. Different files share one with a chance of 2^-240, so equal prints
+    mean equal content, and no text is shuffled or gathered.
     """
-    base = lines.select("file_name", "line_no", "line")
-    prints = base.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.length("line")).alias("chars"),
-        F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
-        F.bit_xor(F.xxhash64("line", "line_no", F.lit("content"))).alias("h2"),
-    )
-    fingerprint = ["lines", "chars", "h1", "h2"]
-    firsts = prints.groupBy(*fingerprint).agg(F.min("file_name").alias("same_as"))
-    candidates = prints.join(firsts, fingerprint).where(F.col("file_name") != F.col("same_as"))
-    candidates = candidates.select("file_name", "same_as", "lines")
-
-    copy_lines = base.join(candidates.select("file_name", "same_as"), "file_name")
-    original_lines = base.select(
-        F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("original_line")
-    )
-    matched = (
-        copy_lines.join(original_lines, ["same_as", "line_no"])
-        .where(F.col("line") == F.col("original_line"))
+    digest = F.sha2(F.concat_ws(":", "line_no", "line"), 256)
+    # 15 hexadecimal digits at a time fit a BIGINT.
+    parts = {f"print_{i}": F.conv(F.substring("digest", 15 * i + 1, 15), 16, 10).cast("bigint") for i in range(4)}
+    prints = (
+        lines.select("file_name", digest.alias("digest"))
         .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("matched"))
+        .agg(F.count("*").alias("lines"), *[F.bit_xor(part).alias(name) for name, part in parts.items()])
     )
-    verified = candidates.join(matched, "file_name").where(F.col("matched") == F.col("lines"))
-    return verified.select("file_name", "same_as", F.col("lines").cast("bigint").alias("lines"))
+    firsts = prints.groupBy("lines", *parts).agg(F.min("file_name").alias("same_as"))
+    copies = prints.join(firsts, ["lines", *parts]).where(F.col("file_name") != F.col("same_as"))
+    return copies.select("file_name", "same_as", "lines")

@@ -31,13 +31,17 @@ BOOKING_WEIGHT = 4.0
 # Prior strength when turning per-value booking counts into log-odds weights.
 SMOOTHING = 20.0
 
+# Scores are put on levels to read off booking rates: a tenth apart, up to 5 either way.
+LEVELS_PER_UNIT = 10
+MAX_LEVEL = 5.0
+
 
 def _split(dated: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return dated.where(F.col("day") < cutoff), dated.where(F.col("day") >= cutoff)
 
 
-def _booking_features(events: DataFrame) -> DataFrame:
-    """Discrete search features (small integers), with ``day`` and ``label``.
+def _booking_features(events: DataFrame, *kept: str) -> DataFrame:
+    """Discrete search features (small integers), with ``day``, ``label`` and the ``kept`` columns.
 
     Every feature is a bounded code, so the model below has a bounded number of
     weights: counts are clipped, lead time and distance are bucketed on a log
@@ -69,7 +73,7 @@ def _booking_features(events: DataFrame) -> DataFrame:
         "domestic": code((F.col("user_location_country") == F.col("hotel_country")).cast("int"), 0, 1),
     }
     label = F.col("is_booking").cast("int").alias("label")
-    return events.select("day", label, *[value.alias(name) for name, value in features.items()])
+    return events.select(*kept, "day", label, *[value.alias(name) for name, value in features.items()])
 
 
 def exact_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -95,25 +99,9 @@ def exact_auc(scored: DataFrame, score: str = "score", label: str = "label") ->
     )
 
 
-def booking_propensity(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Train a booking model on older events and report its AUC on later ones.
-
-    Labelled rows have a booking flag of exactly 0 or 1 and an event time that
-    starts with a date. The model is a smoothed naive Bayes over discrete search
-    features (package, device, channel, point of sale, destination type, rooms,
-    party, lead time, stay length, distance, domestic): one aggregation counts
-    bookings per (feature, value) in training, each value gets the log-odds of
-    its booking rate against the overall rate, and a row's score is the sum of
-    its values' weights. The booking flag, the hotel cluster and ``cnt`` are
-    never features. The weight table has one entry per feature value, a bounded
-    set, and is inlined into the scoring expression, so scoring is one pass with
-    no join. Returns one row: train_rows, test_rows, auc.
-    """
-    labelled = events.where(F.col("is_booking").isin(0, 1)).withColumn("day", event_date_text())
-    labelled = labelled.where(F.col("day").isNotNull())
-    train, test = _split(_booking_features(labelled), cutoff)
+def _booking_score(train: DataFrame) -> tuple[Column, int]:
+    """The sum of a row's feature weights, learned from ``train``, and the number of rows learned from."""
     names = [c for c in train.columns if c not in {"day", "label"}]
-
     pairs = train.select(
         "label",
         F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in names])).alias("fv"),
@@ -133,6 +121,27 @@ def booking_propensity(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
         if table:
             lookup = F.create_map(*[F.lit(x) for pair in sorted(table.items()) for x in pair])
             score = score + F.coalesce(lookup[F.col(name)], F.lit(0.0))
+    return score, train_rows
+
+
+def booking_propensity(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Train a booking model on older events and report its AUC on later ones.
+
+    Labelled rows have a booking flag of exactly 0 or 1 and an event time that
+    starts with a date. The model is a smoothed naive Bayes over discrete search
+    features (package, device, channel, point of sale, destination type, rooms,
+    party, lead time, stay length, distance, domestic): one aggregation counts
+    bookings per (feature, value) in training, each value gets the log-odds of
+    its booking rate against the overall rate, and a row's score is the sum of
+    its values' weights. The booking flag, the hotel cluster and ``cnt`` are
+    never features. The weight table has one entry per feature value, a bounded
+    set, and is inlined into the scoring expression, so scoring is one pass with
+    no join. Returns one row: train_rows, test_rows, auc.
+    """
+    labelled = events.where(F.col("is_booking").isin(0, 1)).withColumn("day", event_date_text())
+    labelled = labelled.where(F.col("day").isNotNull())
+    train, test = _split(_booking_features(labelled), cutoff)
+    score, train_rows = _booking_score(train)
     scored = test.select(F.round(score, SCORE_DECIMALS).alias("score"), "label")
     return exact_auc(scored).select(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
@@ -254,3 +263,50 @@ def hotel_cluster_top5(events: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
 
 def _literal_clusters(clusters: list[int]) -> Column:
     return F.array(*[F.lit(c) for c in clusters]).cast("array<int>")
+
+
+def score_searches(history: DataFrame, searches: DataFrame) -> DataFrame:
+    """Per search, its chance of a booking and five hotel clusters, likeliest first.
+
+    Both are learned from ``history`` alone. The chance is the booking rate of past
+    rows whose feature weights add up to about the same. Clusters are those most
+    seen for the search's destination, then for its market, then overall, and the
+    codes from 0 up where the history knows fewer than five.
+    """
+    labelled = history.where(F.col("is_booking").isin(0, 1)).withColumn("day", event_date_text())
+    train = _booking_features(labelled)
+    score, _ = _booking_score(train)
+
+    def level(score: Column) -> Column:
+        return F.round(F.least(F.greatest(score, F.lit(-MAX_LEVEL)), F.lit(MAX_LEVEL)) * LEVELS_PER_UNIT).cast("int")
+
+    per_level = train.groupBy(level(score).alias("level")).agg(F.count("*").alias("rows"), F.sum("label").alias("bookings")).collect()
+    overall_rate = (sum(r["bookings"] for r in per_level) + 1) / (sum(r["rows"] for r in per_level) + 2)
+    chance = F.lit(overall_rate)
+    if per_level:
+        rates = {r["level"]: (r["bookings"] + SMOOTHING * overall_rate) / (r["rows"] + SMOOTHING) for r in per_level}
+        lookup = F.create_map(*[F.lit(x) for pair in sorted(rates.items()) for x in pair])
+        chance = F.coalesce(lookup[level(score)], chance)
+
+    weight = F.when(F.col("is_booking") == 1, BOOKING_WEIGHT).otherwise(1.0)
+    seen = (
+        history.where(F.col("hotel_cluster").isNotNull())
+        .groupBy("srch_destination_id", "hotel_market", "hotel_cluster")
+        .agg(F.sum(weight).alias("weight"))
+        .checkpoint(eager=True)
+    )
+
+    def likeliest(by: str) -> DataFrame:
+        weights = seen.where(F.col(by).isNotNull()).groupBy(by, "hotel_cluster").agg(F.sum("weight").alias("weight"))
+        return _top_clusters(weights, [by], PROPOSALS).withColumnRenamed("clusters", f"by_{by}")
+
+    overall = seen.groupBy("hotel_cluster").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "hotel_cluster")
+    everywhere = [r["hotel_cluster"] for r in overall.limit(PROPOSALS).collect()] + list(range(PROPOSALS))
+    none = F.array().cast("array<int>")
+    places = ("srch_destination_id", "hotel_market")
+    clusters = F.concat(*[F.coalesce(f"by_{place}", none) for place in places], _literal_clusters(everywhere))
+    scored = _booking_features(searches.withColumn("day", event_date_text()), "event_id", *places)
+    scored = scored.select("event_id", *places, chance.alias("booking_chance"))
+    for place in places:
+        scored = scored.join(likeliest(place), place, "left")
+    return scored.select("event_id", "booking_chance", F.slice(F.array_distinct(clusters), 1, PROPOSALS).alias("clusters"))

@@ -127,21 +127,12 @@ def resolve_limits(limits: Mapping[str, int] | None = None) -> dict[str, int]:
     return resolved
 
 
-def reports_from_segment_counts(
-    counts: DataFrame,
-    limits: Mapping[str, int] | None = None,
-    partition_cols: Sequence[str] = (),
-) -> DataFrame:
-    """Rank the three reports from a per-hotel segment-count table.
+def report_rows(counts: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """A segment-count table as report rows, with the ``kept`` columns; zero counts are dropped.
 
-    The count table is turned into report rows in a single pipeline (no
-    branches, so its input is read once): each key yields a couples, a family and
-    a domestic row; domestic rows are summed per country; zero counts are dropped;
-    and each report keeps its top rows. The final window is per report (and per
-    ``partition_cols``), and its ``rank <= limit`` filter becomes a partial group
-    limit before the shuffle, so only a few rows per report move.
+    Each key yields a couples, a family and a domestic row in a single pipeline, so
+    the table is read once. Domestic rows are yet to be summed per country.
     """
-    resolved = resolve_limits(limits)
     no_int = F.lit(None).cast("int")
 
     def report_row(report: str, continent: Column, market: Column, user_country: Column) -> Column:
@@ -155,7 +146,7 @@ def reports_from_segment_counts(
         )
 
     rows = counts.select(
-        *partition_cols,
+        *kept,
         F.explode(
             F.array(
                 report_row(COUPLES, F.col("hotel_continent"), F.col("hotel_market"), no_int),
@@ -163,19 +154,34 @@ def reports_from_segment_counts(
                 report_row(FAMILY, F.col("hotel_continent"), F.col("hotel_market"), no_int),
             )
         ).alias("row"),
-    ).select(*partition_cols, "row.*")
-    rows = rows.where(F.col("count") > 0)
-    group_cols = [*partition_cols, "report", *HOTEL_KEY, "user_location_country"]
-    merged = rows.groupBy(*group_cols).agg(F.sum("count").alias("count"))
+    ).select(*kept, "row.*")
+    return rows.where(F.col("count") > 0)
 
-    window = Window.partitionBy(*partition_cols, "report").orderBy(*ranking_order(HOTEL_KEY))
+
+def within_limits(limits: Mapping[str, int] | None = None) -> Column:
+    """The row's ``rank`` is within its report's limit."""
+    resolved = resolve_limits(limits)
     report_limit = F.lit(0)
     for report, limit in resolved.items():
         report_limit = F.when(F.col("report") == report, F.lit(limit)).otherwise(report_limit)
-    ranked = merged.withColumn("rank", F.row_number().over(window))
-    top = ranked.where(
-        (F.col("rank") <= max(resolved.values(), default=0)) & (F.col("rank") <= report_limit)
-    )
+    return (F.col("rank") <= max(resolved.values(), default=0)) & (F.col("rank") <= report_limit)
+
+
+def reports_from_segment_counts(
+    counts: DataFrame,
+    limits: Mapping[str, int] | None = None,
+    partition_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Rank the three reports from a per-hotel segment-count table.
+
+    The window is per report (and per ``partition_cols``), and its ``rank <= limit``
+    filter becomes a partial group limit before the shuffle, so only a few rows per
+    report move.
+    """
+    group_cols = [*partition_cols, "report", *HOTEL_KEY, "user_location_country"]
+    merged = report_rows(counts, partition_cols).groupBy(*group_cols).agg(F.sum("count").alias("count"))
+    window = Window.partitionBy(*partition_cols, "report").orderBy(*ranking_order(HOTEL_KEY))
+    top = merged.withColumn("rank", F.row_number().over(window)).where(within_limits(limits))
     return top.select(*partition_cols, *REPORT_TABLE_COLUMNS)
 
 
@@ -198,7 +204,6 @@ def monthly_reports(events: DataFrame, limits: Mapping[str, int] | None = None)
     return reports_from_segment_counts(counts, limits, partition_cols=["month"])
 
 
-
 def hotel_booking_rates(events: DataFrame) -> DataFrame:
     """Per hotel key: searches, bookings and the share of its events that were bookings.
 

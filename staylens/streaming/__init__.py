@@ -7,6 +7,7 @@ from staylens.streaming.daily_domestic import (
 )
 from staylens.streaming.event_files import read_event_file_stream
 from staylens.streaming.ingest import ingest_event_files, read_ingested_events, start_event_ingest
+from staylens.streaming.late_rows import latest_daily_reports, start_daily_report_stream
 from staylens.streaming.reports import (
     latest_reports,
     latest_segment_counts,
@@ -18,11 +19,13 @@ __all__ = [
     "daily_domestic_bookings",
     "ingest_event_files",
     "latest_daily_domestic_bookings",
+    "latest_daily_reports",
     "latest_reports",
     "latest_segment_counts",
     "read_event_file_stream",
     "read_ingested_events",
     "start_daily_domestic_bookings",
+    "start_daily_report_stream",
     "start_event_ingest",
     "start_report_stream",
     "start_segment_counts",
