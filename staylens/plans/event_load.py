@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from staylens.functions import exact_event_second
 from staylens.functions.csv_text import field_count, fits_type, is_blank, leading_fields
@@ -20,8 +20,14 @@ HEADER = ",".join(EVENT_COLUMNS)
 BYTE_ORDER_MARK = "\ufeff"
 
 LOADED_SCHEMA = StructType(
-    StructType.fromDDL("file_name string, line_no long, reason string, line string, sound boolean").fields
-    + EVENT_SCHEMA.fields
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("reason", StringType()),
+        StructField("line", StringType()),
+        StructField("sound", BooleanType()),
+        *EVENT_SCHEMA.fields,
+    ]
 )
 
 
