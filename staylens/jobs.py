@@ -3,7 +3,8 @@
 Each job takes a ``SparkSession`` and the folder holding the columnar tables
 (``stay_events.parquet``, ``stay_event_lines.parquet``, ``run_requests.parquet``,
 ``tracked_events.parquet``)
-and returns a lazy ``DataFrame``; nothing runs until the caller acts on it.
+and returns a ``DataFrame``. Most run nothing until the caller acts on it; models, the
+full ranking and loading start work at once.
 """
 
 from __future__ import annotations
@@ -238,7 +239,12 @@ def score_tracked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered lines into a new folder beside the session's checkpoints; returns all records."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/loaded-events-{uuid.uuid4().hex}"
+    """Load the delivered lines into a new folder beside the session's checkpoints; returns all records.
+
+    A session without a checkpoint folder gets it in its warehouse.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = shared or spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{shared.rstrip('/')}/loaded-events-{uuid.uuid4().hex}"
     event_load.load_clean_events(read_event_lines(spark, data_dir), folder)
     return event_load.loaded_records(spark, folder)
