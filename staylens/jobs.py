@@ -2,9 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder holding the columnar tables
 (``stay_events.parquet``, ``stay_event_lines.parquet``, ``run_requests.parquet``,
-``tracked_events.parquet``)
-and returns a ``DataFrame``. Most run nothing until the caller acts on it; models, the
-full ranking and loading start work at once.
+``tracked_events.parquet``) and returns a ``DataFrame``. Most run nothing until the
+caller acts on it; models, the full ranking and loading start work at once.
 """
 
 from __future__ import annotations
