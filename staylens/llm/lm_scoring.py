@@ -1,20 +1,19 @@
 """Texts scored by prediction by partial matching (PPM) over bytes.
 
-The model is a trie of byte contexts. A byte is predicted from the longest context
-known; if it never followed that context, the model pays for an escape and tries
-the context one byte shorter, leaving out the bytes that the longer one has already
-ruled out (symbol exclusion). All of this depends on the context alone, so it is
-worked out once per context, and a text is then scored by walking from context to
-context.
-
-The trie is counted over all training texts by Spark. A context is kept if it holds
-at least 1 in CONTEXTS of all bytes, which bounds the model whatever the input.
+The model is a trie of byte contexts, counted over all training texts by Spark. A
+byte is predicted from the longest context known; if it never followed that
+context, the model pays for an escape and tries the context one byte shorter,
+leaving out the bytes that the longer one has already ruled out (symbol exclusion).
+
+All of this depends only on the byte and the ORDER bytes before it, its gram. So a
+text's score is a sum over its grams. The common grams are looked up in each task.
+The others are joined to their scores, which are worked out where the counts of
+their contexts lie. The trie keeps every context, so it grows with the training texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,8 @@ from staylens.sources.tables import read_table
 
 #: Bytes of context that the model looks back at most.
 ORDER = 5
-#: A context is kept when at least one in so many bytes follows it, for each length.
-CONTEXTS = 1 << 15
+#: Grams that make up at least one in so many are looked up in each task; the rest are joined.
+COMMON_GRAMS = 1 << 23
 #: Words that make up at least one in so many are looked up in each task; the rest are joined.
 COMMON_WORDS = 1 << 20
 #: Documents whose remainder this is are held out of training.
@@ -36,8 +35,8 @@ FOLDS, HELD_OUT = 7, 2
 
 #: Counts that one task gathers before it passes them on.
 _MOST_COUNTS = 4_000_000
-#: Bytes that are scored in one walk; walks run side by side.
-_WALK = 512
+#: Bytes of a context that place it in a partition; counts of grams no longer than this are shared with all.
+_PLACE = 3
 _END_OF_TEXT = scrambled(np.array([EDGE], np.uint64))
 
 
@@ -105,85 +104,115 @@ def _counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("kind", "key").agg(F.sum("count").alias("count"))
 
 
-@dataclass
-class ContextModel:
-    """For each context (row) and byte (column): log10 of its probability, and the context after it."""
-
-    scores: np.ndarray
-    following: np.ndarray
-
-    def score(self, block: Block) -> np.ndarray:
-        """log10 of the probability of each text, its end included."""
-        data = block.data[ORDER:]
-        steps = -(-len(data) // _WALK)
-        padded = np.full(steps * _WALK + ORDER, EDGE, np.uint8)
-        padded[: len(block.data)] = block.data
-        # Each walk begins ORDER bytes early, which is as far as any context reaches back.
-        walks = np.lib.stride_tricks.as_strided(padded, (_WALK + ORDER, steps), (1, _WALK))
-        scores, state = np.empty((_WALK, steps), np.float32), np.zeros(steps, np.int64)
-        width = self.scores.shape[1]
-        flat_scores, flat_following = self.scores.ravel(), self.following.ravel()
-        for step, symbols in enumerate(walks):
-            cell = state * width + symbols
-            if step >= ORDER:
-                scores[step - ORDER] = flat_scores[cell]
-            state = flat_following[cell]
-        total = np.append(0, np.cumsum(scores.T.ravel(), dtype=np.float64))
-        return total[block.ends + 1 - ORDER] - total[block.starts - ORDER]
-
-
-def build_model(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextModel:
-    """The model from the counts of each order: ``levels[k]`` has grams of k + 1 bytes and their counts.
-
-    An escape has the chance d / (n + d) after n bytes of d kinds (PPM method C).
+class CommonGrams:
+    """Scores of the common grams, each in a slot set by its hash; grams that lost their slot are searched for."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        self.bits = max(len(grams) * 2, 1).bit_length()
+        self.grams = np.full(1 << self.bits, -1, np.int64)
+        self.scores = np.zeros(1 << self.bits, np.float32)
+        slots = self._slots(grams)
+        self.grams[slots] = grams
+        lost = self.grams[slots] != grams
+        self.scores[slots[~lost]] = scores[~lost]
+        order = np.argsort(grams[lost])
+        self.lost, self.lost_scores = grams[lost][order], scores[lost][order]
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each gram, 0 for those that aren't common, and the places of the latter."""
+        slots = self._slots(grams)
+        found = self.grams[slots] == grams
+        scores = np.where(found, self.scores[slots], np.float32(0))
+        missing = np.flatnonzero(~found)
+        if len(self.lost):
+            at = np.minimum(np.searchsorted(self.lost, grams[missing]), len(self.lost) - 1)
+            found = self.lost[at] == grams[missing]
+            scores[missing[found]] = self.lost_scores[at[found]]
+            missing = missing[~found]
+        return scores, missing
+
+
+def _cut(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of each gram."""
+    return grams & ((1 << 8 * size) - 1)
+
+
+def _shortened(grams: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different endings of ``size`` bytes, sorted, and their counts."""
+    found, at = np.unique(_cut(grams, size), return_inverse=True)
+    return found, np.bincount(at, counts, len(found))
+
+
+def gram_scores(grams: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """log10 of the probability of each gram's last byte after the others.
+
+    ``levels[k]`` has the sorted training grams of k + 1 bytes and their counts. An
+    escape has the chance d / (n + d) after n bytes of d kinds (PPM method C). Some
+    byte is always left to escape to, as text in lower case has no A-Z.
     """
-    width = 256
-    contexts, seen = np.zeros(1, np.int64), np.ones((1, width))  # below all contexts, every byte is as likely
-    rest, following, scores, states = np.zeros((1, width)), [], [], 0
-    for order, (grams, counts) in enumerate(levels):
-        shorter, lower = contexts, seen
-        contexts = np.unique(grams >> 8) if len(grams) else np.zeros(1 - min(order, 1), np.int64)
-        seen = np.zeros((len(contexts), width))
-        seen[np.searchsorted(contexts, grams >> 8), grams & 255] = counts
-        here = seen > 0
-        # The context without its first byte, and what that leaves for bytes not seen here.
-        suffix = np.searchsorted(shorter, contexts & ((1 << 8 * max(order - 1, 0)) - 1))
-        left = np.where(here, 0, lower[suffix])
-        further = (~here & (left == 0)).any(1, keepdims=True)
-        n, kinds = left.sum(1, keepdims=True), (left > 0).sum(1, keepdims=True) * further
-        escape = np.where(n > 0, kinds / np.maximum(n + kinds, 1), 1)
-        rest = np.where(here, 0, np.where(left > 0, left / np.maximum(n + kinds, 1), escape * rest[suffix]))
-        n, kinds = seen.sum(1, keepdims=True), here.sum(1, keepdims=True)
-        scores.append(np.log10(np.where(here, seen, np.where(n > 0, kinds, 1) * rest) / np.maximum(n + kinds * (kinds < width), 1)))
+    scores = np.zeros(len(grams))
+    rest = np.arange(len(grams))  # grams whose last byte hasn't been predicted yet
+    ruled_out, kinds_out = np.zeros((2, len(grams)))
+    for order in reversed(range(ORDER + 1)):
+        known, counts = levels[order]
+        if not len(known):
+            continue
+        contexts, firsts = np.unique(known >> 8, return_index=True)
+        n, kinds = np.add.reduceat(counts, firsts), np.diff(np.append(firsts, len(known)))
+        wanted = _cut(grams[rest], order + 1)
+        context = np.minimum(np.searchsorted(contexts, wanted >> 8), len(contexts) - 1)
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        reached, seen = contexts[context] == wanted >> 8, known[at] == wanted
+        left, kinds_left = n[context] - ruled_out, kinds[context] - kinds_out
+        possible = reached & (left > 0)
+        chance = np.where(seen, counts[at], kinds_left) / np.where(possible, left + kinds_left, 1)
+        scores[rest] += np.log10(np.where(possible, chance, 1))
         if order:
-            # After its last byte, the context before that byte leads here.
-            following[-1][np.searchsorted(shorter, contexts >> 8), contexts & 255] = states + np.arange(len(contexts))
-            following.append(following[-1][suffix])
+            # What the bytes known after this context count after the next shorter one.
+            shorter, shorter_counts = levels[order - 1]
+            counts_out = np.add.reduceat(shorter_counts[np.searchsorted(shorter, _cut(known, order))], firsts)
+            ruled_out, kinds_out = (np.where(reached, x[context], 0)[~seen] for x in (counts_out, kinds))
         else:
-            following.append(np.zeros((1, width), np.int32))
-        states += len(contexts)
-    return ContextModel(np.concatenate(scores).astype(np.float32), np.concatenate(following))
+            kinds_out = kinds[context][~seen]
+        rest = rest[~seen]
+    scores[rest] -= np.log10(256 - kinds_out)
+    return scores
+
 
+def _common_grams(counts: DataFrame) -> CommonGrams:
+    """The common grams of training. Each was seen in full, so its score needs no escape."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    context = Window.partitionBy(F.shiftright("key", 8))
+    chance = F.col("count") / (F.sum("count").over(context) + F.count("*").over(context))
+    scored = counts.select("key", "count", F.log10(chance).alias("score"))
+    common = scored.where(F.col("count") * COMMON_GRAMS >= total).select("key", "score").toArrow()
+    return CommonGrams(common["key"].to_numpy(), common["score"].to_numpy())
 
-def _trie_levels(grams: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts of the bytes after each context that is kept, for contexts of 0 to ORDER bytes.
 
-    No more than CONTEXTS contexts of a length can be kept, with 256 counts each.
+def _scores_of(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """``key`` and ``log``, the score, of different ``grams`` (key), from the ``counts`` of all training grams.
+
+    Counts and grams are dealt by the end of their context, so that a gram meets all its longer contexts.
     """
-    total = grams.agg(F.sum("count")).first()[0] or 0
-    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDER)))
-    cut = F.expr("key & (shiftleft(1L, 8 * (order + 1)) - 1)")
-    counts = (
-        grams.select("key", "count", orders.alias("order"))
-        .select("order", cut.alias("gram"), "count")
-        .groupBy("order", "gram")
-        .agg(F.sum("count").alias("count"))
-    )
-    context = Window.partitionBy("order", F.shiftright("gram", 8))
-    kept = counts.withColumn("total", F.sum("count").over(context)).where(F.col("total") * CONTEXTS >= total)
-    found = kept.select("order", "gram", "count").toArrow()
-    order, gram, count = (found[name].to_numpy() for name in ("order", "gram", "count"))
-    return [(gram[order == k], count[order == k]) for k in range(ORDER + 1)]
+    short = counts.groupBy(F.expr(f"key & {(1 << 8 * _PLACE) - 1}").alias("key")).agg(F.sum("count").alias("count")).toArrow()
+    short = short["key"].to_numpy(), short["count"].to_numpy()
+    shared = grams.sparkSession.sparkContext.broadcast([_shortened(*short, size) for size in range(1, _PLACE + 1)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(batch["key"].to_numpy(), batch["count"].to_numpy()) for batch in batches]
+        if parts:
+            keys, counts = map(np.concatenate, zip(*parts))
+            wanted, trained = keys[counts == 0], counts > 0
+            longer = [_shortened(keys[trained], counts[trained], size) for size in range(_PLACE + 1, ORDER + 2)]
+            scores = gram_scores(wanted, shared.value + longer)
+            yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array(scores)], ["key", "log"])
+
+    place = F.expr(f"shiftright(key, 8) & {(1 << 8 * _PLACE) - 1}")
+    rows = counts.select("key", "count").union(grams.select("key", F.lit(0).cast("long")))
+    return rows.repartition(place).mapInArrow(score, "key long, log double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -193,69 +222,73 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     lower case. ``base_score`` does the same by words alone, each as likely as
     its count in training plus one; ``n_tokens`` counts the words and the end of
     the text, and ``n_known`` those that training has. NULL text counts as empty.
-    doc_id tells documents apart: rows that share one get the base_score and
-    n_known of their texts taken together. Without training texts, every byte is
-    equally likely and no word is known.
+    Each row is scored on its own, whether or not others share its doc_id.
+    Without training texts, every byte is equally likely and no word is known.
     """
     context = docs.sparkSession.sparkContext
     counts = stored(_counts(training))
-    words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "count")
+    grams = counts.where("kind = 'gram'").select("key", "count")
+    words = counts.where("kind = 'word'").select("key", "count")
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("count") * COMMON_WORDS >= tokens).toArrow().sort_by("word")
+    common = words.where(F.col("count") * COMMON_WORDS >= tokens).toArrow().sort_by("key")
     shared = context.broadcast(
-        (
-            build_model(_trie_levels(counts.where("kind = 'gram'"))),
-            common["word"].to_numpy(),
-            np.log10(common["count"].to_numpy() + 1.0),
-        )
+        (_common_grams(grams), common["key"].to_numpy(), np.log10(common["count"].to_numpy() + 1.0))
     )
 
-    def look_up(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The block's words, the first of each text, log10 of their counts plus 1, and whether they are common."""
-        _, known, logs = shared.value
-        found, firsts = block.words(NOT_BLANK)
-        found = found.view("int64")
-        at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-        is_common = known[at] == found if len(known) else np.zeros(len(found), bool)
-        return found, firsts, np.where(is_common, logs[at] if len(known) else 0, 0), is_common
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, logs = shared.value
+        common_grams, known, logs = shared.value
         end = np.searchsorted(known, _END_OF_TEXT.view("int64"))[0]
         end_log = logs[end] if len(known) else 0.0
+
+        def sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+            return np.diff(np.append(0, np.cumsum(values, dtype=np.float64))[firsts])
+
+        def rare(keys: np.ndarray, places: np.ndarray, firsts: np.ndarray) -> pa.Array:
+            """For each text, its keys at the places."""
+            return pa.ListArray.from_arrays(pa.array(np.searchsorted(places, firsts).astype("int32")), pa.array(keys[places]))
+
         for batch in batches:
             for block in blocks(batch["text"], edges=ORDER):
-                _, firsts, found, is_common = look_up(block)
-                sums, commons = (np.append(0, np.cumsum(x, dtype=np.float64)) for x in (found, is_common))
+                found, firsts = block.words(NOT_BLANK)
+                found = found.view("int64")
+                at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
+                is_common = known[at] == found if len(known) else np.zeros(len(found), bool)
+                found_grams = _grams(block).view("int64")
+                gram_firsts = np.append(0, np.cumsum(block.ends - block.starts + 1))
+                scores, rare_grams = common_grams.look_up(found_grams)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(block.first, block.last - block.first),
                         pa.array(np.diff(firsts) + 1),
-                        pa.array(np.diff(commons[firsts]).astype("int64") + bool(len(known))),
-                        pa.array(np.diff(sums[firsts]) + end_log),
-                        pa.array(model.score(block)),
+                        pa.array(sums(is_common, firsts).astype("int64") + bool(len(known))),
+                        pa.array(sums(np.where(is_common, logs[at] if len(known) else 0, 0), firsts) + end_log),
+                        pa.array(sums(scores, gram_firsts)),
+                        rare(found, np.flatnonzero(~is_common), firsts),
+                        rare(found_grams, rare_grams, gram_firsts),
                     ],
-                    ["doc_id", "n_tokens", "n_common", "common_log", "score"],
-                )
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                found, firsts, _, is_common = look_up(block)
-                owner = np.repeat(np.arange(block.first, block.last), np.diff(firsts))[~is_common]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(owner)), pa.array(found[~is_common])], ["doc_id", "word"]
+                    ["doc_id", "n_tokens", "n_common", "common_log", "common_score", "words", "grams"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scored = texts.mapInArrow(
+        score,
+        "doc_id long, n_tokens long, n_common long, common_log double, common_score double, "
+        "words array<long>, grams array<long>",
+    )
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     rare_words = (
-        texts.mapInArrow(rare, "doc_id long, word long")
-        .join(words.where(F.col("count") * COMMON_WORDS < tokens), "word")
-        .groupBy("doc_id")
+        scored.select("row", F.explode("words").alias("key"))
+        .join(words.where(F.col("count") * COMMON_WORDS < tokens), "key")
+        .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log"))
     )
-    scored = texts.mapInArrow(score, "doc_id long, n_tokens long, n_common long, common_log double, score double")
-    return scored.join(rare_words, "doc_id", "left").select(
+    grams_of_rows = scored.select("row", F.explode("grams").alias("key"))
+    rare_grams = (
+        grams_of_rows.join(stored(_scores_of(grams_of_rows.select("key").distinct(), grams)), "key")
+        .groupBy("row")
+        .agg(F.sum("log").alias("rare_score"))
+    )
+    return scored.drop("words", "grams").join(rare_words, "row", "left").join(rare_grams, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
@@ -265,7 +298,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             + F.coalesce("rare_log", F.lit(0.0))
             - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))
         ).alias("base_score"),
-        "score",
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 

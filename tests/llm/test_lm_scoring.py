@@ -11,11 +11,11 @@ from staylens.llm.text_blocks import blocks
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
-def ppm(text: bytes, counts: dict[bytes, Counter], kept: set[bytes]) -> float:
+def ppm(text: bytes, counts: dict[bytes, Counter]) -> float:
     """log10 of the text's probability, byte by byte with escapes and exclusion."""
     history, total = b"\xff" * lm_scoring.ORDER, 0.0
     for symbol in text + b"\xff":
-        context = next(c for c in (history[i:] for i in range(lm_scoring.ORDER + 1)) if c in kept)
+        context = next(c for c in (history[i:] for i in range(lm_scoring.ORDER + 1)) if c in counts)
         excluded, chance = set(), 1.0
         while True:
             seen = {s: n for s, n in counts[context].items() if s not in excluded}
@@ -35,18 +35,17 @@ def ppm(text: bytes, counts: dict[bytes, Counter], kept: set[bytes]) -> float:
     return total
 
 
-def test_scores_match_a_plain_model(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "CONTEXTS", 400)
-    training = [prose(200, i) for i in range(8)] + ["", "Zz"]
-    texts = [*ODD_TEXTS, prose(60, 50), training[0].upper(), "q" * 2000]
+@pytest.mark.parametrize("common_grams", [lm_scoring.COMMON_GRAMS, 400])
+def test_scores_match_a_plain_model_that_keeps_every_context(spark, monkeypatch, common_grams):
+    monkeypatch.setattr(lm_scoring, "COMMON_GRAMS", common_grams)
+    training = [prose(1500, i) for i in range(8)] + ["", "Zz", "zephyr quartz"]
+    texts = [*ODD_TEXTS, prose(60, 50), training[0].upper(), "q" * 2000, "Zephyr quartz"]
     counts: dict[bytes, Counter] = {}
     for text in training:
         data = b"\xff" * 5 + text.lower().encode() + b"\xff"
         for at in range(5, len(data)):
             for start in range(at - 5, at + 1):
                 counts.setdefault(data[start:at], Counter())[data[at]] += 1
-    total = sum(counts[b""].values())
-    kept = {c for c, n in counts.items() if n.total() * 400 >= total}
     words = Counter(w for t in training for w in [*t.lower().split(), None])
     rows = lm_scoring.score_texts(documents(spark, texts), documents(spark, training)).orderBy("doc_id").collect()
     for text, row in zip(texts, rows, strict=True):
@@ -55,7 +54,7 @@ def test_scores_match_a_plain_model(spark, monkeypatch):
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(words[w] > 0 for w in tokens))
         base = sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in tokens)
         assert row.base_score == pytest.approx(base)
-        assert row.score == pytest.approx(ppm(lowered.encode(), counts, kept), rel=1e-4)
+        assert row.score == pytest.approx(ppm(lowered.encode(), counts), rel=1e-4)
 
 
 def test_unlike_text_is_less_likely_and_no_training_is_uniform(spark):
@@ -74,5 +73,7 @@ def test_every_context_gives_a_distribution():
     for order in range(lm_scoring.ORDER + 1):
         found, at = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
         levels.append((found, np.bincount(at, counts)))
-    model = lm_scoring.build_model(levels)
-    assert np.allclose((10.0 ** model.scores.astype("float64")).sum(1), 1, atol=1e-5)
+    # Contexts of every length, as zero bytes stand before the shorter ones.
+    contexts = np.unique(np.concatenate([(grams >> 8) & ((1 << 8 * size) - 1) for size in range(lm_scoring.ORDER + 1)]))
+    scores = lm_scoring.gram_scores(((contexts[:, None] << 8) + np.arange(256)).ravel(), levels)
+    assert np.allclose((10.0**scores).reshape(-1, 256).sum(1), 1)
