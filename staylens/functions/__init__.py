@@ -5,7 +5,7 @@ inside whole-stage code generation and never calls back into Python.
 """
 
 from staylens.functions.adults import adult_count
-from staylens.functions.event_time import event_date_text, event_month, event_timestamp, exact_event_second
+from staylens.functions.event_time import arrival_micros, event_date_text, event_month, event_timestamp, exact_event_second
 from staylens.functions.predicates import (
     booked,
     children_not_booked,
@@ -19,6 +19,7 @@ from staylens.functions.predicates import (
 
 __all__ = [
     "adult_count",
+    "arrival_micros",
     "booked",
     "children_not_booked",
     "domestic",

@@ -50,3 +50,8 @@ def exact_event_second(column: Column | str = "date_time") -> Column:
     text = _text(column)
     instant = F.concat(text, F.lit("Z")).try_cast("timestamp")
     return F.when(text.rlike(EXACT_TIME_PATTERN), F.unix_seconds(instant))
+
+
+def arrival_micros(column: str = "received_at") -> Column:
+    """Microseconds from 1970 to the arrival as its clock reads; ``received_at`` has no time zone."""
+    return F.unix_micros(F.concat(F.col(column).cast("string"), F.lit("Z")).cast("timestamp"))

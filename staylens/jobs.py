@@ -22,7 +22,7 @@ from staylens.functions import (
 from staylens.operators import count_by_key as count_rows_by_key
 from staylens.operators import number_rows, ranking_order, single_partition
 from staylens.operators import top_k_by_count as top_k_rows_by_count
-from staylens.plans import data_checks, delivery_checks, estimates, event_load, models, reports, user_journeys
+from staylens.plans import data_checks, delivery_checks, demand, estimates, event_load, models, reports, tracker_log, user_journeys
 from staylens.plans import run_requests as requests
 from staylens.schema import EVENT_COLUMNS, HOTEL_KEY
 from staylens.sources import read_event_lines, read_events, read_run_requests, read_tracked_events
@@ -232,6 +232,41 @@ def similar_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_journeys.similar_hotels(read_events(spark, data_dir))
 
 
+def crawler_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose sessions look like a machine's."""
+    return user_journeys.crawler_users(read_tracked_events(spark, data_dir))
+
+
+def returning_users_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users of each week, and how many of them came back or booked in later weeks."""
+    return user_journeys.returning_users_by_week(read_events(spark, data_dir))
+
+
+def events_sent_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked events that repeat another one, and which."""
+    return tracker_log.events_sent_twice(read_tracked_events(spark, data_dir))
+
+
+def demand_known_at_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings of its hotel key that had arrived when each search was made."""
+    return tracker_log.demand_known_at_search(read_tracked_events(spark, data_dir))
+
+
+def demand_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches, bookings and users for every place and month, with all subtotals."""
+    return demand.demand_subtotals(read_events(spark, data_dir))
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of steady demand of every hotel key."""
+    return demand.demand_shifts(read_events(spark, data_dir))
+
+
+def hotel_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotel keys ranked by where users' searches lead."""
+    return demand.hotel_flow_rank(read_tracked_events(spark, data_dir))
+
+
 def score_tracked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking chance and five likely hotel clusters for each tracked event."""
     return models.score_searches(read_events(spark, data_dir), read_tracked_events(spark, data_dir))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.csv_text import field_count, fits_type, is_blank, leading_fields
 from staylens.schema import EVENT_SCHEMA
 
 FIELD_COUNT = len(EVENT_SCHEMA.fields)
+PRINT_PARTS = tuple(f"print_{i}" for i in range(4))
 
 
 def csv_line_quality(lines: DataFrame) -> DataFrame:
@@ -64,22 +65,30 @@ def csv_line_quality(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_files(lines: DataFrame) -> DataFrame:
-    """Files whose content repeats a file with a smaller name, line for line.
+def file_prints(lines: DataFrame) -> DataFrame:
+    """Each file's fingerprint: ``lines``, their number, and four parts of 60 bits each.
 
-    One aggregation gives each file a fingerprint: its line count and the XOR of
-    240 bits of every line's SHA-256, taken with the line number so that order
-    matters. Different files share one with a chance of 2^-240, so equal prints
-    mean equal content, and no text is shuffled or gathered.
+    The parts are the XOR of every line's SHA-256, taken with the line number so that
+    order matters. Different files share a fingerprint with a chance of 2^-240, so
+    equal ones mean equal content, and no text is shuffled or gathered.
     """
     digest = F.sha2(F.concat_ws(":", "line_no", "line"), 256)
     # 15 hexadecimal digits at a time fit a BIGINT.
-    parts = {f"print_{i}": F.conv(F.substring("digest", 15 * i + 1, 15), 16, 10).cast("bigint") for i in range(4)}
-    prints = (
+    parts = {name: F.conv(F.substring("digest", 15 * i + 1, 15), 16, 10).cast("bigint") for i, name in enumerate(PRINT_PARTS)}
+    return (
         lines.select("file_name", digest.alias("digest"))
         .groupBy("file_name")
         .agg(F.count("*").alias("lines"), *[F.bit_xor(part).alias(name) for name, part in parts.items()])
     )
-    firsts = prints.groupBy("lines", *parts).agg(F.min("file_name").alias("same_as"))
-    copies = prints.join(firsts, ["lines", *parts]).where(F.col("file_name") != F.col("same_as"))
+
+
+def repeated_files(prints: DataFrame) -> DataFrame:
+    """Files that share their fingerprint with one of a smaller name, which is ``same_as``."""
+    same = Window.partitionBy("lines", *PRINT_PARTS)
+    copies = prints.withColumn("same_as", F.min("file_name").over(same)).where(F.col("file_name") != F.col("same_as"))
     return copies.select("file_name", "same_as", "lines")
+
+
+def duplicate_files(lines: DataFrame) -> DataFrame:
+    """Files whose content repeats a file with a smaller name, line for line. The text is read once."""
+    return repeated_files(file_prints(lines))

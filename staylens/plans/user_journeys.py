@@ -1,4 +1,4 @@
-"""What single users do: their sessions, the searches behind a booking, hotels seen together.
+"""What single users do: their sessions, the searches behind a booking, hotels seen together or in turn.
 
 A crawler's events can make up a large part of the log. Each job therefore sums
 events up to a size that the calendar or the geography bounds before all of a
@@ -20,6 +20,11 @@ SESSION_PAUSE = 1800
 PARTNERS = 5
 MIN_COMMON_USERS = 2
 
+# A session of so many events looks like a machine's.
+MACHINE_SESSION = 100
+# Quantiles are off by one in so many events of a user at most.
+QUANTILE_ACCURACY = 1000
+
 _HOUR = 3600
 
 
@@ -64,6 +69,70 @@ def user_search_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def successive_events(events: DataFrame, *values: str) -> DataFrame:
+    """Each two events that follow each other in a user's log: ``user_id``, ``before`` and ``after``.
+
+    Both are structs of ``second``, ``event_id`` and the ``values``, in the order of
+    the first two. Events without a user or an exact event time are left out. Pairs
+    are formed within each hour, and then between a user's hours.
+    """
+    timed = events.withColumn("second", exact_event_second()).where("second IS NOT NULL AND user_id IS NOT NULL")
+    event = F.struct("second", "event_id", *values).alias("after")
+    placed = timed.select("user_id", F.floor(F.col("second") / _HOUR).alias("hour"), event)
+    hours = placed.groupBy("user_id", "hour").agg(F.max("after").alias("last"), F.min("after").alias("after"))
+    within, between = Window.partitionBy("user_id", "hour").orderBy("after"), Window.partitionBy("user_id").orderBy("hour")
+    pairs = placed.select("user_id", F.lag("after").over(within).alias("before"), "after").union(
+        hours.select("user_id", F.lag("last").over(between).alias("before"), "after")
+    )
+    return pairs.where("before IS NOT NULL")
+
+
+def crawler_users(events: DataFrame) -> DataFrame:
+    """Users with a session as long as only a machine's, and the median pause between their events.
+
+    The median comes from a sketch that tasks merge, so it is an estimate. Only the
+    events of these users are put in order for it.
+    """
+    long_session = F.col("events") >= MACHINE_SESSION
+    users = (
+        user_search_sessions(events)
+        .groupBy("user_id")
+        .agg(
+            F.sum("events").alias("events"),
+            F.count("*").alias("sessions"),
+            F.count_if(long_session).alias("machine_sessions"),
+            F.max("events").alias("longest_session"),
+        )
+        .where("machine_sessions > 0")
+    )
+    theirs = events.join(users.select("user_id"), "user_id", "left_semi")
+    pause = F.col("after.second") - F.col("before.second")
+    pauses = successive_events(theirs).groupBy("user_id").agg(
+        F.percentile_approx(pause, 0.5, QUANTILE_ACCURACY).cast("double").alias("median_pause")
+    )
+    return users.join(pauses, "user_id").select(*users.columns, "median_pause")
+
+
+def returning_users_by_week(events: DataFrame) -> DataFrame:
+    """For the users first seen in each week, how many came back and how many booked in every later week.
+
+    Weeks begin on Monday. A user's events are reduced to one row a week inside each
+    task, so the calendar bounds what meets for a user.
+    """
+    day = F.floor(exact_event_second() / (24 * _HOUR))
+    # Day 0, 1970-01-01, was a Thursday.
+    monday = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
+    weeks = (
+        events.select("user_id", monday.alias("week"), booked().alias("booked"))
+        .dropna(subset=["user_id", "week"])
+        .groupBy("user_id", "week")
+        .agg(F.coalesce(F.bool_or("booked"), F.lit(False)).alias("booked"))
+    )
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    cohorts = weeks.withColumn("first_week", first).groupBy("first_week", "week")
+    return cohorts.agg(F.count("*").alias("users"), F.count_if("booked").alias("bookers"))
+
+
 def booking_paths(events: DataFrame) -> DataFrame:
     """Per booking, the user's searches for that hotel key since their booking before it.
 

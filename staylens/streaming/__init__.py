@@ -1,5 +1,12 @@
 """Streaming jobs: file ingestion and reports kept current as events arrive."""
 
+from staylens.streaming.clean_events import (
+    read_line_stream,
+    start_clean_event_stream,
+    streamed_broken_records,
+    streamed_clean_events,
+    streamed_records,
+)
 from staylens.streaming.daily_domestic import (
     daily_domestic_bookings,
     latest_daily_domestic_bookings,
@@ -24,9 +31,14 @@ __all__ = [
     "latest_segment_counts",
     "read_event_file_stream",
     "read_ingested_events",
+    "read_line_stream",
+    "start_clean_event_stream",
     "start_daily_domestic_bookings",
     "start_daily_report_stream",
     "start_event_ingest",
     "start_report_stream",
     "start_segment_counts",
+    "streamed_broken_records",
+    "streamed_clean_events",
+    "streamed_records",
 ]
