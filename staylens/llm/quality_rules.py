@@ -22,7 +22,8 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-#: The most common function words of English, German, French and Spanish.
+#: The most common function words of the languages below; texts in others aren't judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in a is that it for was on are with as be at by this or "
     "der die und das den von zu mit des im ist ein "
@@ -86,12 +87,15 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
-def with_quality_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def with_quality_measures(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add one struct column, ``quality``, with the counts and ratios of each text.
 
-    NULL text counts as having no words. Ratios of a text without words are 0.
+    NULL text counts as having no words. Ratios of a text without words are 0. The
+    share of stop words is NULL unless the text is in one of STOP_WORD_LANGUAGES.
+    Very long texts are measured whole, in one task.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    listed = F.lower(F.substring(lang_col, 1, 2)).isin(*STOP_WORD_LANGUAGES)
 
     def measures(words: Column, lines: Column) -> Column:
         n_words = F.size(words)
@@ -109,7 +113,7 @@ def with_quality_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             per_word(word_chars).alias("mean_word_length"),
             per_word(n_symbols).alias("symbols_per_word"),
             per_word(F.regexp_count(text, F.lit("!"))).alias("exclamations_per_word"),
-            per_word(stop_words).alias("stop_word_share"),
+            F.when(listed, per_word(stop_words)).alias("stop_word_share"),
             F.when(F.size(lines) > 0, n_dup_lines / F.size(lines)).otherwise(F.lit(0.0)).alias("duplicate_line_share"),
         )
 
@@ -125,25 +129,25 @@ def fails_basics(quality: Column) -> Column:
 
 
 def passes_rules(quality: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The threshold table as one condition."""
-    return all_of([quality[r.measure].between(F.lit(r.low), F.lit(r.high)) for r in rules])
+    """The threshold table as one condition. A measure that a text doesn't have breaks no rule."""
+    return all_of([F.coalesce(quality[r.measure].between(F.lit(r.low), F.lit(r.high)), F.lit(True)) for r in rules])
 
 
-def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def keep_good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The documents that pass every rule, with their columns unchanged.
 
     NULL and empty texts have no words and go. Repeated rows are judged alike,
     each on its own. Extra columns pass through; a column named ``quality`` keeps
     its values.
     """
-    judged = with_quality_measures(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
+    judged = with_quality_measures(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
     quality = F.col("quality")
     return judged.where(~fails_basics(quality) & passes_rules(quality)).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, whether it fails the basics, and the verdict of the rules."""
-    judged = with_quality_measures(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = with_quality_measures(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     quality = F.col("quality")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     shares = [r.measure for r in RULES]

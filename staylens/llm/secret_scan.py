@@ -33,14 +33,15 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character classes in the order they are tried, each with its entropy limit in bits per character.
 CLASS_LIMITS = ((r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z0-9+/_=-]+$", 3.8))
-#: Random-looking strings that are no secrets: words, numbers, UUIDs, dashed or slashed names, samples.
+#: Random-looking strings that are no secrets: words, numbers, UUIDs, dashed or slashed names.
 ALLOWED = (
     r"^[A-Za-z]+$",
     r"^[0-9]+$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^[/_=+-]*([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))*[/_=+-]*$",
-    r"(?i)example|sample|placeholder|x{6}",
 )
+#: Parts between separators that say that they are no secret.
+SAMPLE_PART = r"[A-Za-z0-9]*(?i:example|sample|placeholder|x{6})[A-Za-z0-9]*"
 
 _FIRST_CODE, _LAST_CODE = ord("+"), ord("z")
 _SPANS = "array<struct<at:int,kind:int,end:int>>"
@@ -137,12 +138,34 @@ def looks_random(string: Column) -> Column:
     return F.when(allowed, F.lit(False)).otherwise(peak_entropy(string) >= limit)
 
 
+def _remaining(candidate: Column, string: Column, known: Column) -> Column:
+    """The random-looking spans of a candidate once known secrets and sample names are cut out."""
+    samples = _matches(string, SAMPLE_PART, "entropy", lambda m: F.lit(True), quick="(?i)example|sample|placeholder|x{6}")
+    moved = F.transform(samples, lambda s: F.struct((s["at"] + candidate["at"]).alias("at"), s.kind.alias("kind"), (s.end + candidate["at"]).alias("end")))
+    inside = F.filter(known, lambda s: (s["at"] < candidate.end) & (candidate["at"] < s.end))
+
+    def pieces(cuts: Column) -> Column:
+        ends = F.concat(F.transform(cuts, lambda s: s["at"]), F.array(candidate.end))
+        reached = F.concat(F.array(candidate["at"]), F.transform(cuts, lambda s: s.end))
+        return F.transform(
+            ends,
+            lambda end, i: F.struct(
+                F.array_max(F.slice(reached, 1, i + 1)).alias("at"), F.lit(KINDS.index("entropy")).alias("kind"), end.alias("end")
+            ),
+        )
+
+    text_of = lambda s: F.substring(string, s["at"] - candidate["at"] + 1, s.end - s["at"])
+    long_enough = F.filter(let(F.array_sort(F.concat(inside, moved)), pieces), lambda s: s.end - s["at"] >= WINDOW)
+    return F.filter(long_enough, lambda s: looks_random(text_of(s)))
+
+
 def secret_spans(text: Column) -> Column:
     """All spans of secrets in ``text``: structs of start, kind number and end, sorted by start.
 
     Positions count characters and ``end`` is exclusive; the kind number is its
-    place in KINDS. NULL and empty texts have no spans. A random string that
-    overlaps a span of a known format is not reported again.
+    place in KINDS. NULL and empty texts have no spans. Of a long string that holds a
+    secret of a known format or a sample's name, only what remains is tested for
+    randomness, so a secret joined to another is found. Very long texts are searched whole.
     """
     value = lambda m: F.length(F.regexp_extract(m, ASSIGNMENT, 1)) >= MIN_VALUE
     always = lambda m: F.lit(True)
@@ -156,9 +179,10 @@ def secret_spans(text: Column) -> Column:
     )
 
     def with_random(base: Column) -> Column:
-        random = _matches(text, CANDIDATE, "entropy", looks_random)
-        new = F.filter(random, lambda s: ~F.exists(base, lambda b: (b["at"] < s.end) & (s["at"] < b.end)))
-        return F.array_sort(F.concat(base, new))
+        candidates = _matches(text, CANDIDATE, "entropy", always)
+        strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+        random = F.flatten(F.zip_with(candidates, strings, lambda c, string: _remaining(c, string, base)))
+        return F.when(text.rlike(CANDIDATE), F.array_sort(F.concat(base, random))).otherwise(base)
 
     return let(known, with_random)
 

@@ -2,7 +2,7 @@ import re
 from collections import Counter
 
 from staylens.llm import quality_rules
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.llm.texts import ODD_TEXTS, SCHEMA, documents, prose
 
 
 def counted(text):
@@ -36,3 +36,11 @@ def test_keeps_prose_and_drops_noise(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [11, 12, 13]
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_stop_words_are_asked_for_only_in_listed_languages(spark):
+    # Made-up sentences without any listed stop word.
+    text = " ".join(f"слово{i} tekst{i}" for i in range(40))
+    rows = [(i, text, lang, "site", len(text)) for i, lang in enumerate(["ru", "pl", None, "en", "DE-at"])]
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]

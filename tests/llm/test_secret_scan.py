@@ -46,12 +46,23 @@ def test_spans_match_plain_search(spark, tmp_path):
 
 def test_random_strings_are_found_and_allowed_ones_are_not(spark, tmp_path):
     allowed = ["Donaudampfschifffahrtsgesellschaft", "123e4567-e89b-12d3-a456-426614174000", "path/to/some/long/name_2024/file"]
-    allowed += ["EXAMPLE" + RANDOM, "zzzz1111zzzz1111zzzz1111", "3141592653589793238462"]
+    allowed += ["EXAMPLE" + RANDOM, f"{RANDOM[:9]}-example", "zzzz1111zzzz1111zzzz1111", "3141592653589793238462"]
     documents(spark, [f"see {RANDOM}, or", f"key: {RANDOM} token={RANDOM}", *allowed]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = [r.spans for r in document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()]
     assert rows == ["entropy:4:28", "entropy:5:29,assign:30:60", *[""] * len(allowed)]
 
 
+def test_secrets_joined_to_others_or_to_sample_names_are_found(spark, tmp_path):
+    secret = "wJ4lrXUt9nFEMI7K2MDENGbPxRfiCY3q8AkZ5vTs"
+    texts = [f"{KEY}/{secret}", f"id sample_key/{secret} ", f"{RANDOM}/{HEX}/{secret}", f"{secret}/{KEY}"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [r.spans for r in document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()]
+    assert rows == ["access:0:20,entropy:20:61", "entropy:9:54", "entropy:0:25,hex:25:49,entropy:49:90", "entropy:0:41,access:41:61"]
+    none = documents(spark, []).withColumn("spans", F.lit(""))
+    none.write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert document_secrets(spark, f"{tmp_path}/none").isEmpty()
+
+
 def test_peak_entropy_matches_counting_each_window(spark):
     strings = [RANDOM, "a" * 30, "ab" * 15, "a" * 20 + RANDOM, "short"]
 
