@@ -70,6 +70,18 @@ def all_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions, F.lit(True))
 
 
+def set_aside(df: DataFrame, used: list[str]) -> DataFrame:
+    """The ``used`` columns, and all others in one column ``others``, so that their names can't clash with new ones."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(*used, F.struct(*others, F.lit(None).alias("nothing")).alias("others"))
+
+
+def brought_back(df: DataFrame, columns: list[str], used: list[str], added: list[str]) -> DataFrame:
+    """The original ``columns`` of a table after ``set_aside``, then the ``added`` ones, which replace any of their name."""
+    place = lambda c: F.col(c) if c in used else F.col("others")[c].alias(c)
+    return df.select(*[place(c) for c in columns if c not in added], *added)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors share: ``spark.checkpoint.dir``.
 

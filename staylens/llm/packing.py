@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.expressions import stored
+from staylens.llm.expressions import brought_back, set_aside, stored
 from staylens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -174,9 +174,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     Every sequence is filled from offset 0 without gaps. Repeated rows are packed
-    each on their own. An empty table gives an empty result.
+    each on their own. An empty table gives an empty result. Columns named ``sequence_id``
+    or ``offset`` are replaced.
     """
-    pieces = stored(pieces)
+    given = pieces.columns
+    pieces = stored(set_aside(pieces, ["doc_id", "piece", "length", "ids_crc32"]))
     plan = plan_packing({row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}, capacity)
     order = np.lexsort((plan.firsts, plan.lengths))
     columns = [np.array(c, "int64")[order] for c in (plan.lengths, plan.firsts, plan.repeats, plan.sequences, plan.offsets)]
@@ -190,7 +192,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         copy, sequence = np.divmod(number - firsts[run], repeats[run])
         return pd.DataFrame({"sequence_id": sequences[run] + sequence, "offset": offsets[run] + copy * size})
 
-    return _numbered(pieces).withColumn("at", place("length", "number")).select(*pieces.columns, "at.*")
+    placed = _numbered(pieces).withColumn("at", place("length", "number")).select(*pieces.columns, "at.*")
+    return brought_back(placed, given, ["doc_id", "piece", "length", "ids_crc32"], ["sequence_id", "offset"])
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

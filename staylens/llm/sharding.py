@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.expressions import stored
+from staylens.llm.expressions import brought_back, set_aside, stored
 from staylens.sources.tables import read_table
 
 SHARDS = 16
@@ -87,10 +87,11 @@ def assign_shards(records: DataFrame, shards: int = SHARDS) -> DataFrame:
     (a positive long) and any other columns. Shards are equal in total size to
     within about one range. Records of one group share a shard, unless the group
     is larger than a range. Records equal in group and tie are all kept, in any
-    order. An empty table gives an empty result.
+    order. An empty table gives an empty result. A record of any size stays whole.
+    Columns named ``shard`` or ``slot`` are replaced.
     """
-    session = records.sparkSession
-    records = stored(records)
+    session, given = records.sparkSession, records.columns
+    records = stored(set_aside(records, ["group", "tie", "size"]))
     ranges = max(shards * RANGES_PER_SHARD, int(session.conf.get("spark.sql.shuffle.partitions")))
     keys = _sample(records, ranges * SAMPLES_PER_RANGE)
     boundaries = _subdivide(records, _whole_groups(_quantiles(keys, ranges)), keys, ranges)
@@ -116,11 +117,8 @@ def assign_shards(records: DataFrame, shards: int = SHARDS) -> DataFrame:
     counts = placed.groupBy("shard", "part").count()
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("shard", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
-    return (
-        placed.join(F.broadcast(firsts), ["shard", "part"])
-        .withColumn("slot", F.col("slot") + F.col("first"))
-        .select(*[c for c in records.columns], "shard", "slot")
-    )
+    numbered = placed.join(F.broadcast(firsts), ["shard", "part"]).withColumn("slot", F.col("slot") + F.col("first"))
+    return brought_back(numbered.select("group", "tie", "size", "others", "shard", "slot"), given, ["group", "tie", "size"], ["shard", "slot"])
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.expressions import ascii_lower
+from staylens.llm.expressions import ascii_lower, brought_back, set_aside
 from staylens.sources.tables import read_table
 
 #: Host and path prefixes with their verdicts. A rule covers its host's subdomains; the longest wins.
@@ -135,8 +135,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, max_examples: in
 
     The rules label the URLs that the models learn from. A page without an address
     (NULL, or no ``://``) has score NULL and is blocked. Repeated pages are judged
-    alike. If the rules label no URL, every address is allowed.
+    alike. If the rules label no URL, every address is allowed. Very long URLs are scored
+    whole. Columns of the added names are replaced.
     """
+    given, pages = pages.columns, set_aside(pages, ["url"])
     pages = with_address(pages).withColumn("rule", matching_rule(rules))
     judge = UrlJudge(*(_examples(pages, rules, verdict, max_examples) for verdict in ("allow", "block")))
     shared = pages.sparkSession.sparkContext.broadcast(judge)
@@ -151,7 +153,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, max_examples: in
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)
     by_model = F.when(F.col("score") >= judge.threshold, F.lit("allow")).otherwise(F.lit("block"))
-    return pages.withColumn("score", score("address")).withColumn("verdict", F.coalesce(by_rule, by_model))
+    judged = pages.withColumn("score", score("address")).withColumn("verdict", F.coalesce(by_rule, by_model))
+    return brought_back(judged, given, ["url"], ["host", "path", "rule", "score", "verdict"])
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
