@@ -22,7 +22,7 @@ from staylens.functions import (
 from staylens.operators import count_by_key as count_rows_by_key
 from staylens.operators import number_rows, ranking_order, single_partition
 from staylens.operators import top_k_by_count as top_k_rows_by_count
-from staylens.plans import data_checks, delivery_checks, demand, estimates, event_load, models, reports, tracker_log, user_journeys
+from staylens.plans import data_checks, delivery_checks, demand, estimates, event_load, models, reports, room_forecast, tracker_log, user_journeys
 from staylens.plans import run_requests as requests
 from staylens.schema import EVENT_COLUMNS, HOTEL_KEY
 from staylens.sources import read_event_lines, read_events, read_run_requests, read_tracked_events
@@ -192,6 +192,11 @@ def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate_run_requests(read_run_requests(spark, data_dir))
 
 
+def run_requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of every acceptable run, over the delivered files that its path names."""
+    return requests.run_requested_reports(read_run_requests(spark, data_dir), read_event_lines(spark, data_dir))
+
+
 def resolve_source_uri(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address each submitted path resolves to, or its rejection."""
     return requests.resolve_request_uris(read_run_requests(spark, data_dir))
@@ -212,6 +217,11 @@ def nightly_room_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.nightly_room_demand(read_events(spark, data_dir))
 
 
+def forecast_room_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms booked, expected and taken per hotel key on each of 28 coming nights."""
+    return room_forecast.forecast_room_demand(read_events(spark, data_dir))
+
+
 def hotel_booking_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches, bookings and booking rate per hotel key."""
     return reports.hotel_booking_rates(read_events(spark, data_dir))

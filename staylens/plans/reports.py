@@ -167,22 +167,28 @@ def within_limits(limits: Mapping[str, int] | None = None) -> Column:
     return (F.col("rank") <= max(resolved.values(), default=0)) & (F.col("rank") <= report_limit)
 
 
+def ranked_report_rows(counts: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Every row of the three reports, ranked, from a per-hotel segment-count table.
+
+    Ranks are per report (and per ``partition_cols``).
+    """
+    group_cols = [*partition_cols, "report", *HOTEL_KEY, "user_location_country"]
+    merged = report_rows(counts, partition_cols).groupBy(*group_cols).agg(F.sum("count").alias("count"))
+    window = Window.partitionBy(*partition_cols, "report").orderBy(*ranking_order(HOTEL_KEY))
+    return merged.withColumn("rank", F.row_number().over(window)).select(*partition_cols, *REPORT_TABLE_COLUMNS)
+
+
 def reports_from_segment_counts(
     counts: DataFrame,
     limits: Mapping[str, int] | None = None,
     partition_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Rank the three reports from a per-hotel segment-count table.
+    """The three reports up to their limits, from a per-hotel segment-count table.
 
-    The window is per report (and per ``partition_cols``), and its ``rank <= limit``
-    filter becomes a partial group limit before the shuffle, so only a few rows per
-    report move.
+    The ``rank <= limit`` filter becomes a partial group limit before the shuffle, so
+    only a few rows per report move.
     """
-    group_cols = [*partition_cols, "report", *HOTEL_KEY, "user_location_country"]
-    merged = report_rows(counts, partition_cols).groupBy(*group_cols).agg(F.sum("count").alias("count"))
-    window = Window.partitionBy(*partition_cols, "report").orderBy(*ranking_order(HOTEL_KEY))
-    top = merged.withColumn("rank", F.row_number().over(window)).where(within_limits(limits))
-    return top.select(*partition_cols, *REPORT_TABLE_COLUMNS)
+    return ranked_report_rows(counts, partition_cols).where(within_limits(limits))
 
 
 def all_reports(events: DataFrame, limits: Mapping[str, int] | None = None) -> DataFrame:
@@ -223,8 +229,8 @@ def hotel_booking_rates(events: DataFrame) -> DataFrame:
     )
 
 
-def nightly_room_demand(events: DataFrame) -> DataFrame:
-    """Stays and rooms taken per hotel key and night, from the dates of all bookings.
+def room_nights(events: DataFrame, *keys: str) -> DataFrame:
+    """Stays and rooms taken on each night, per hotel key and any further ``keys`` of the events.
 
     A booking counts if it has rooms and two real dates written yyyy-MM-dd, the
     check-out the later. Equal stays are summed before they are laid out as nights,
@@ -233,14 +239,19 @@ def nightly_room_demand(events: DataFrame) -> DataFrame:
     dates = {c: F.when(F.col(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd")) for c in ("srch_ci", "srch_co")}
     stays = (
         events.where(booked() & (F.col("srch_rm_cnt") > 0))
-        .select(*HOTEL_KEY, "srch_rm_cnt", dates["srch_ci"].alias("arrival"), dates["srch_co"].alias("departure"))
+        .select(*HOTEL_KEY, *keys, "srch_rm_cnt", dates["srch_ci"].alias("arrival"), dates["srch_co"].alias("departure"))
         .where(F.col("departure") > F.col("arrival"))
-        .groupBy(*HOTEL_KEY, "arrival", "departure")
+        .groupBy(*HOTEL_KEY, *keys, "arrival", "departure")
         .agg(F.count("*").alias("stays"), F.sum("srch_rm_cnt").alias("rooms"))
     )
     nights = F.explode(F.sequence("arrival", F.date_sub("departure", 1)))
+    return stays.select(*HOTEL_KEY, *keys, nights.alias("night"), "stays", "rooms")
+
+
+def nightly_room_demand(events: DataFrame) -> DataFrame:
+    """Stays and rooms taken per hotel key and night, from the dates of all bookings."""
     return (
-        stays.select(*HOTEL_KEY, nights.alias("night"), "stays", "rooms")
+        room_nights(events)
         .groupBy(*HOTEL_KEY, "night")
         .agg(F.sum("stays").alias("stays"), F.sum("rooms").alias("rooms"))
     )
