@@ -16,8 +16,11 @@ from staylens.llm.expressions import NON_WORD_RUN, ascii_lower, stored
 from staylens.sources.tables import read_table
 
 WINDOW = 10
-#: Slots of the word filter sent to every task: one byte each, whatever the benchmark's size.
-FILTER_SLOTS = 1 << 18
+#: Slots of the word filter sent to every task, one byte each: SLOTS_PER_WORD for each word, within these limits.
+FEWEST_SLOTS, MOST_SLOTS = 1 << 18, 1 << 22
+SLOTS_PER_WORD = 16
+#: Phrases of up to so many bytes are sent to every task; for more, text positions are shuffled to them.
+BROADCAST_BYTES = 32 << 20
 
 
 def _words(text: Column) -> Column:
@@ -31,19 +34,21 @@ def _n_words(words: Column) -> Column:
     return F.when(F.size(words) == 1, 1 - empty(1)).otherwise(F.size(words) - empty(1) - empty(-1))
 
 
-def _slot(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(FILTER_SLOTS)).cast("int")
+def _slot(word: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(slots)).cast("int")
 
 
 def _filter_for(keys: DataFrame) -> Column:
     """A condition on ``key`` that every key of ``keys`` meets, and few others.
 
-    The driver gathers slot numbers, so never more than FILTER_SLOTS of them.
+    The driver gathers slot numbers, so never more than MOST_SLOTS of them.
     """
-    slots = bytearray(FILTER_SLOTS)
-    for (slot,) in keys.select(_slot(F.col("key"))).distinct().collect():
-        slots[slot] = 1
-    return F.substring(F.lit(bytes(slots)), _slot(F.col("key")) + 1, F.lit(1)) == F.lit(b"\x01")
+    taken = [slot for (slot,) in keys.select(_slot(F.col("key"), MOST_SLOTS)).distinct().collect()]
+    size = min(max(1 << (SLOTS_PER_WORD * len(taken)).bit_length(), FEWEST_SLOTS), MOST_SLOTS)
+    slots = bytearray(size)
+    for slot in taken:
+        slots[slot % size] = 1
+    return F.substring(F.lit(bytes(slots)), _slot(F.col("key"), size) + 1, F.lit(1)) == F.lit(b"\x01")
 
 
 def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -83,9 +88,16 @@ def _with_rarest_word(phrases: DataFrame, texts: DataFrame) -> DataFrame:
     return ranked.where("rank = 1").select("key", "place", "phrase", "size")
 
 
-def find_phrases(texts: DataFrame, phrases: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every occurrence of every phrase: ``doc_id``, ``start``, ``end`` (in words) and ``phrase``."""
+def find_phrases(texts: DataFrame, phrases: DataFrame, window: int = WINDOW, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Every occurrence of every phrase: ``doc_id``, ``start``, ``end`` (in words) and ``phrase``.
+
+    Phrases that fit into ``broadcast_bytes`` go to the texts, so a frequent word gathers
+    nothing anywhere. More phrases than that are stored and joined by a shuffle, in which
+    Spark divides a frequent word's positions.
+    """
     wanted = stored(_with_rarest_word(phrases, texts))
+    size = wanted.agg(F.sum(F.octet_length("phrase") + F.octet_length("key") + 16)).first()[0] or 0
+    sent = F.broadcast(wanted) if size <= broadcast_bytes else wanted
     reach = F.greatest(F.col("at") - (window - 1), F.lit(0))
     places = (
         texts.select("doc_id", _words(F.col("text")).alias("words"))
@@ -103,7 +115,7 @@ def find_phrases(texts: DataFrame, phrases: DataFrame, window: int = WINDOW) ->
     first = F.col("at") - F.col("place")
     held = F.slice("around", F.greatest(first - F.col("from"), F.lit(0)) + 1, F.col("size"))
     return (
-        places.join(wanted, "key")
+        places.join(sent, "key")
         .where((first >= F.col("from")) & (first - F.col("from") + F.col("size") <= F.size("around")))
         .where(ascii_lower(F.array_join(held, " ")) == F.col("phrase"))
         .select("doc_id", first.alias("start"), (first + F.col("size")).alias("end"), "phrase")

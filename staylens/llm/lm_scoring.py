@@ -192,19 +192,42 @@ def _common_grams(counts: DataFrame) -> CommonGrams:
     return CommonGrams(common["key"].to_numpy(), common["score"].to_numpy())
 
 
+def _whole_endings(batches: Iterator[pa.RecordBatch], most: int = _MOST_COUNTS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts in parts of about ``most`` rows that never divide the grams of one context ending.
+
+    The rows come sorted by that ending.
+    """
+    parts, size = [], 0
+    for batch in batches:
+        keys, counts = batch["key"].to_numpy(), batch["count"].to_numpy()
+        if size >= most:
+            endings = _cut(np.append(parts[-1][0][-1], keys) >> 8, _PLACE)
+            changes = np.flatnonzero(endings[1:] != endings[:-1])
+            if len(changes):
+                parts.append((keys[: changes[0]], counts[: changes[0]]))
+                yield tuple(map(np.concatenate, zip(*parts)))
+                keys, counts = keys[changes[0] :], counts[changes[0] :]
+                parts, size = [], 0
+        if len(keys):
+            parts.append((keys, counts))
+            size += len(keys)
+    if parts:
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
 def _scores_of(grams: DataFrame, counts: DataFrame) -> DataFrame:
     """``key`` and ``log``, the score, of different ``grams`` (key), from the ``counts`` of all training grams.
 
-    Counts and grams are dealt by the end of their context, so that a gram meets all its longer contexts.
+    Counts and grams are dealt and sorted by the end of their context, so that a gram meets
+    all its longer contexts. A task holds some whole groups of one ending at a time; a group
+    has at most 256 ** (ORDER + 1 - _PLACE) different grams, however large the training texts.
     """
     short = counts.groupBy(F.expr(f"key & {(1 << 8 * _PLACE) - 1}").alias("key")).agg(F.sum("count").alias("count")).toArrow()
     short = short["key"].to_numpy(), short["count"].to_numpy()
     shared = grams.sparkSession.sparkContext.broadcast([_shortened(*short, size) for size in range(1, _PLACE + 1)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(batch["key"].to_numpy(), batch["count"].to_numpy()) for batch in batches]
-        if parts:
-            keys, counts = map(np.concatenate, zip(*parts))
+        for keys, counts in _whole_endings(batches):
             wanted, trained = keys[counts == 0], counts > 0
             longer = [_shortened(keys[trained], counts[trained], size) for size in range(_PLACE + 1, ORDER + 2)]
             scores = gram_scores(wanted, shared.value + longer)
@@ -212,7 +235,7 @@ def _scores_of(grams: DataFrame, counts: DataFrame) -> DataFrame:
 
     place = F.expr(f"shiftright(key, 8) & {(1 << 8 * _PLACE) - 1}")
     rows = counts.select("key", "count").union(grams.select("key", F.lit(0).cast("long")))
-    return rows.repartition(place).mapInArrow(score, "key long, log double")
+    return rows.repartition(place).sortWithinPartitions(place).mapInArrow(score, "key long, log double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shards of equal size, cut at boundaries found from a weighted sample.
 
 Records are ordered by a hash of their text, so copies of a text lie together. A
-sample that favours large records gives quantile boundaries, which deal the
+sample that favours large records, but has small ones too, gives quantile boundaries, which deal the
 records into many ranges of similar size. A range that comes out overfull is
 subdivided at further sample points. Ranges are then laid end to end, and each
 shard takes an equal stretch of the whole length.
@@ -30,15 +30,15 @@ _LOWEST = -(2**63)
 
 
 def _sample(records: DataFrame, points: int) -> list[tuple[int, int]]:
-    """About ``points`` sorted (group, tie) keys, drawn with a chance that grows with size.
+    """About ``points`` sorted (group, tie) keys, drawn with a chance that grows with weight.
 
     The draw is a hash of the record, so a retried task draws the same records.
     """
-    total = records.agg(F.sum("size")).first()[0] or 0
+    total = records.agg(F.sum("weight")).first()[0] or 0
     if not total:
         return []
     chance = F.pmod(F.xxhash64("group", "tie", F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
-    drawn = records.where(chance < F.col("size") * (points / total)).select("group", "tie").collect()
+    drawn = records.where(chance < F.col("weight") * (points / total)).select("group", "tie").collect()
     return sorted({(r["group"], r["tie"]) for r in drawn})
 
 
@@ -69,17 +69,33 @@ def _range_of(boundaries: list[tuple[int, int]]) -> Column:
 
 def _subdivide(records: DataFrame, boundaries: list, keys: list, ranges: int) -> list:
     """Add sample points as boundaries inside every range that holds too much."""
-    sizes = records.groupBy(_range_of(boundaries).alias("part")).agg(F.sum("size").alias("size")).collect()
-    limit = OVERFULL * sum(r["size"] for r in sizes) / ranges
+    weights = records.groupBy(_range_of(boundaries).alias("part")).agg(F.sum("weight").alias("weight")).collect()
+    limit = OVERFULL * sum(r["weight"] for r in weights) / ranges
     more = []
-    for part, size in sizes:
-        if size > limit:
+    for part, weight in weights:
+        if weight > limit:
             low = bisect_left(keys, boundaries[part - 1]) if part else 0
             high = bisect_left(keys, boundaries[part]) if part < len(boundaries) else len(keys)
-            more += _quantiles(keys[low:high], int(OVERFULL * size / limit) + 1)
+            more += _quantiles(keys[low:high], int(OVERFULL * weight / limit) + 1)
     return sorted({*boundaries, *more})
 
 
+def _weighted(records: DataFrame) -> DataFrame:
+    """Add ``weight``: the record's size and that of a mean record, so that a range is bounded in rows as well."""
+    mean = records.agg(F.avg("size")).first()[0] or 0
+    return records.withColumn("weight", F.col("size") + F.lit(int(mean)))
+
+
+def range_boundaries(records: DataFrame, ranges: int) -> list[tuple[int, int]]:
+    """Sorted (group, tie) keys that cut the records into at least ``ranges`` ranges.
+
+    None holds much more than its share of the total size, nor of the rows.
+    """
+    records = _weighted(records)
+    keys = _sample(records, ranges * SAMPLES_PER_RANGE)
+    return _subdivide(records, _whole_groups(_quantiles(keys, ranges)), keys, ranges)
+
+
 def assign_shards(records: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
@@ -93,8 +109,7 @@ def assign_shards(records: DataFrame, shards: int = SHARDS) -> DataFrame:
     session, given = records.sparkSession, records.columns
     records = stored(set_aside(records, ["group", "tie", "size"]))
     ranges = max(shards * RANGES_PER_SHARD, int(session.conf.get("spark.sql.shuffle.partitions")))
-    keys = _sample(records, ranges * SAMPLES_PER_RANGE)
-    boundaries = _subdivide(records, _whole_groups(_quantiles(keys, ranges)), keys, ranges)
+    boundaries = range_boundaries(records, ranges)
 
     in_range = Window.partitionBy("part").orderBy("group", "tie")
     laid_out = records.withColumn("part", _range_of(boundaries)).withColumn(

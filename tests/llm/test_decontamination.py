@@ -1,4 +1,4 @@
-from staylens.llm.decontamination import benchmark_hits, drop_contaminated
+from staylens.llm.decontamination import benchmark_hits, drop_contaminated, find_phrases
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
 
 
@@ -46,3 +46,14 @@ def test_hits_match_plain_search(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - set(found)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_phrases_too_large_to_send_are_found_alike(spark):
+    # Each phrase's rarest word is in every text, many times.
+    texts = documents(spark, [f"{'the of ' * 200}the the {i}" for i in range(200)])
+    phrases = spark.createDataFrame([("of the the", 3), ("the of the of", 4), ("of of", 2)], "phrase string, size int")
+    ways = [find_phrases(texts, phrases, broadcast_bytes=size) for size in (0, 1 << 20)]
+    found = [sorted(map(tuple, way.collect())) for way in ways]
+    assert found[0] == found[1] and len(found[0]) == 200 * (1 + 199)
+    plans = [way._jdf.queryExecution().toString() for way in ways]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [False, True]

@@ -77,3 +77,18 @@ def test_every_context_gives_a_distribution():
     contexts = np.unique(np.concatenate([(grams >> 8) & ((1 << 8 * size) - 1) for size in range(lm_scoring.ORDER + 1)]))
     scores = lm_scoring.gram_scores(((contexts[:, None] << 8) + np.arange(256)).ravel(), levels)
     assert np.allclose((10.0**scores).reshape(-1, 256).sum(1), 1)
+
+
+def test_grams_are_worked_through_in_whole_endings():
+    # A third of the rows share one ending, as after a very common word.
+    draw = np.random.default_rng(1)
+    endings = np.sort(np.where(draw.random(9000) < 0.3, 77, draw.integers(0, 300, 9000)))
+    keys, counts = (endings << 8) + draw.integers(0, 256, 9000), draw.integers(0, 5, 9000)
+    table = pa.table({"key": keys, "count": counts})
+    for most in (1, 100, 5000, 10**6):
+        parts = list(lm_scoring._whole_endings(table.to_batches(max_chunksize=64), most))
+        assert np.array_equal(np.concatenate([k for k, _ in parts]), keys)
+        assert np.array_equal(np.concatenate([c for _, c in parts]), counts)
+        assert sum(len(np.unique(k >> 8)) for k, _ in parts) == len(np.unique(endings))
+        assert max(len(k) for k, _ in parts) < max(most, 2800) + 2800 and (len(parts) > 1) == (most < 9000)
+    assert list(lm_scoring._whole_endings(iter([]))) == []

@@ -1,6 +1,6 @@
 from collections import Counter, defaultdict
 
-from staylens.llm.sharding import assign_shards, document_shards
+from staylens.llm.sharding import _range_of, assign_shards, document_shards, range_boundaries
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -39,3 +39,13 @@ def test_empty_table_and_more_shards_than_rows(spark, tmp_path):
     records = spark.createDataFrame([(1, 1, 5), (2, 1, 5), (2, 1, 5)], "group long, tie long, size long")
     assert assign_shards(records).count() == 3
     assert assign_shards(records.limit(0)).count() == 0
+
+
+def test_no_range_gathers_all_records_without_text(spark):
+    # A third of the records are copies of a record of one byte.
+    records = spark.range(30000).selectExpr("IF(id % 3 = 0, 5, xxhash64(id)) AS `group`", "id AS tie", "IF(id % 3 = 0, 1, 1000) AS size")
+    boundaries = range_boundaries(records, 100)
+    parts = records.groupBy(_range_of(boundaries).alias("part")).agg({"*": "count", "size": "sum"}).collect()
+    assert sum(r["count(1)"] for r in parts) == 30000
+    assert max(r["count(1)"] for r in parts) < 5 * 30000 / 100
+    assert max(r["sum(size)"] for r in parts) < 5 * 20_010_000 / 100
