@@ -1,10 +1,20 @@
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 
+from staylens.llm import near_duplicates
 from staylens.llm.components import connected_components
-from staylens.llm.near_duplicates import band_keys, departures, keep_one_of_each_class, near_duplicate_classes, typical, weighted_jaccard
+from staylens.llm.near_duplicates import (
+    band_keys,
+    departures,
+    keep_one_of_each_class,
+    links_between_classes,
+    near_duplicate_classes,
+    typical,
+    weighted_jaccard,
+)
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, words
 
 
@@ -64,6 +74,42 @@ def test_no_near_copy_is_lost_on_large_sites(spark):
     assert len(set(found.values())) >= 250
 
 
+def test_buckets_compared_whole_and_divided_give_the_same_classes(spark, monkeypatch):
+    pages = [prose(160, site) + prose(45, 1000 + 60 * site + page) for site in range(2) for page in range(30)]
+    docs = documents(spark, [t for i, page in enumerate(pages) for t in (page, edited(page, 70, i))])
+    whole = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    monkeypatch.setattr(near_duplicates, "TASK_WEIGHT", 0)
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == whole
+    assert 60 <= len(set(whole.values())) < 80
+
+
+def test_pages_of_one_site_need_little_room(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    room = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    pages, before = [prose(160, 1) + prose(45, 1000 + page) for page in range(300)], room()
+    assert near_duplicate_classes(documents(spark, pages)).select("class_id").distinct().count() == 300
+    assert room() - before < sum(len(page) for page in pages)
+
+
+def test_links_join_all_classes_that_are_alike():
+    draw = np.random.default_rng(5)
+    bases = [draw.integers(0, 2**63, 60, dtype=np.uint64) for _ in range(4)]
+    keys = [np.unique(np.append(bases[i % 4][draw.random(60) > 0.07], draw.integers(0, 2**63, 3, dtype=np.uint64))) for i in range(40)]
+    copies = [(k, draw.choice([1.5, 2.0], 1).repeat(len(k))) for k in keys]
+    classes = np.arange(40) // 8 * 8 + np.arange(40) % 4
+    links = links_between_classes(copies, classes, 0.8)
+    assert all(weighted_jaccard(copies[a], copies[b]) >= 0.8 for a, b in links)
+
+    def joined(pairs):
+        labels = classes.copy()
+        for a, b in pairs:
+            labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
+        return labels.tolist()
+
+    assert joined(links) == joined((a, b) for a, b in combinations(range(40), 2) if weighted_jaccard(copies[a], copies[b]) >= 0.8)
+    assert len(links) == len(set(classes)) - len(set(joined(links))) > 0
+
+
 def test_documents_are_alike_only_if_they_depart_by_little_or_in_the_same_way():
     draw = np.random.default_rng(8)
     base, copies = np.arange(100, dtype=np.uint64), []
