@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import log
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,18 @@ from staylens.llm.near_duplicates import (
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, words
 
 
+def weighted_shingles(texts):
+    """Each text's shingles with count times inverse document frequency, found without the library."""
+    counts = [Counter(zip(*[words(t)[k:] for k in range(5)])) for t in texts]
+    frequency, total = Counter(s for c in counts for s in c), len(texts) + near_duplicates.PRIOR_DOCUMENTS
+    idf = lambda s: 1 + round(64 * log(total / frequency[s]) / log(total)) / 64
+    return [Counter({s: n * idf(s) for s, n in c.items()}) for c in counts]
+
+
+def similarity(a, b):
+    return (a & b).total() / (a | b).total()
+
+
 def test_copies_and_near_copies_make_classes(spark):
     groups = [[prose(300, i), prose(300, i), edited(prose(300, i), 150, i), edited(prose(300, i), 150, i + 50)] for i in range(8)]
     half = prose(150, 0) + prose(150, 77)
@@ -40,8 +53,7 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
 def test_no_link_is_lost_in_groups_of_loose_copies(spark):
     texts = [edited(prose(200, g), 45, 10 * g + i) for g in range(40) for i in range(6)]
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
-    tokens = [words(t) for t in texts]
-    shingles = [Counter(zip(*[w[k:] for k in range(5)])) for w in tokens]
+    shingles = weighted_shingles(texts)
     expected = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if a // 6 == b // 6 and (shingles[a] & shingles[b]).total() >= 0.8 * (shingles[a] | shingles[b]).total():
@@ -51,26 +63,40 @@ def test_no_link_is_lost_in_groups_of_loose_copies(spark):
     assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_a_shingle_weighs_less_the_more_documents_have_it(spark):
+    # All share a long passage, so plain counts would find each two alike.
+    texts = [prose(100, 1) + prose(12, 50 + i) for i in range(100)]
+    plain, shingles = [Counter(zip(*[words(t)[k:] for k in range(5)])) for t in texts], weighted_shingles(texts)
+    assert similarity(*plain[:2]) >= 0.8 > similarity(*shingles[:2])
+    expected = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if similarity(shingles[a], shingles[b]) >= 0.8:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if c == high else c for c in expected]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert len(set(expected)) > 50 and [found[i] for i in range(len(texts))] == expected
+
+
 def test_near_copies_are_found_among_pages_with_one_template(spark):
     # Pages of a site share four fifths of their text, and each has one near copy.
     pages = [prose(200, site) + prose(50, 100 + 20 * site + page) for site in range(8) for page in range(20)]
     texts = [t for i, page in enumerate(pages) for t in (page, edited(page, 55, i))]
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
-    shingles = [Counter(zip(*[words(t)[k:] for k in range(5)])) for t in texts]
-    alike = lambda a, b: (shingles[a] & shingles[b]).total() / (shingles[a] | shingles[b]).total()
+    shingles = weighted_shingles(texts)
+    alike = lambda a, b: similarity(shingles[a], shingles[b])
     assert max(alike(i, i + 2) for i in range(0, 38, 2)) < 0.75
     copies = [i for i in range(0, len(texts), 2) if alike(i, i + 1) >= 0.8]
-    assert len(copies) > 100 and [i for i in copies if found[i] != found[i + 1]] == []
+    assert len(copies) == 88 and [i for i in copies if found[i] != found[i + 1]] == []
 
 
 def test_no_near_copy_is_lost_on_large_sites(spark):
     pages = [prose(160, site) + prose(45, 1000 + 60 * site + page) for site in range(5) for page in range(60)]
     texts = [t for i, page in enumerate(pages) for t in (page, edited(page, 55, i))]
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
-    shingles = [Counter(zip(*[words(t)[k:] for k in range(5)])) for t in texts]
-    alike = lambda a, b: (shingles[a] & shingles[b]).total() / (shingles[a] | shingles[b]).total()
+    shingles = weighted_shingles(texts)
+    alike = lambda a, b: similarity(shingles[a], shingles[b])
     copies = [i for i in range(0, len(texts), 2) if alike(i, i + 1) >= 0.8]
-    assert len(copies) > 200 and [i for i in copies if found[i] != found[i + 1]] == []
+    assert len(copies) == 163 and [i for i in copies if found[i] != found[i + 1]] == []
     assert len(set(found.values())) >= 250
 
 
