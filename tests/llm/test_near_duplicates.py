@@ -104,7 +104,7 @@ def test_buckets_compared_whole_and_divided_give_the_same_classes(spark, monkeyp
     pages = [prose(160, site) + prose(45, 1000 + 60 * site + page) for site in range(2) for page in range(30)]
     docs = documents(spark, [t for i, page in enumerate(pages) for t in (page, edited(page, 70, i))])
     whole = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
-    monkeypatch.setattr(near_duplicates, "TASK_WEIGHT", 0)
+    monkeypatch.setattr(near_duplicates, "TASK_DOCUMENTS", 0)
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == whole
     assert 60 <= len(set(whole.values())) < 80
 
