@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import booked, exact_event_second, not_booked
@@ -31,8 +31,9 @@ def demand_subtotals(events: DataFrame) -> DataFrame:
     """Searches, bookings and users at every place level, by month and over all months.
 
     ``level`` and ``all_months`` tell a subtotal from a group of missing values. The
-    log is read once and reduced to a row for each user, market and month before it
-    is laid out for the eight groupings.
+    log is read once and reduced to a row for each user, market and month. A user
+    counts in a group at the first of these rows that falls into it, so users add up
+    like events, and only totals of markets and months are laid out for the eight groupings.
     """
     month = F.when(exact_event_second().isNotNull(), F.substring("date_time", 1, 7))
     finest = (
@@ -41,18 +42,37 @@ def demand_subtotals(events: DataFrame) -> DataFrame:
         .agg(F.count_if(not_booked()).alias("searches"), F.count_if(booked()).alias("bookings"))
     )
     keys = [*HOTEL_KEY, "month"]
-    groupings = [[*HOTEL_KEY[:depth], *months] for depth in range(len(PLACE_LEVELS)) for months in ([], ["month"])]
-    totals = finest.groupingSets([[F.col(c) for c in group] for group in groupings], *keys).agg(
-        sum(F.grouping(c).cast("int") for c in HOTEL_KEY).alias("unused"),
+
+    def first_level(*order: str) -> Column:
+        """The widest place level at which a user's row begins a new group, if their rows come in this order."""
+        before = F.lag(F.struct(*order)).over(Window.partitionBy("user_id").orderBy(*order))
+        same = F.lit(True)
+        for column in order[: order.index(HOTEL_KEY[0])]:
+            same = same & before[column].eqNullSafe(F.col(column))
+        begins = F.when(before.isNull() | ~same, 0)
+        for depth, column in enumerate(HOTEL_KEY, 1):
+            begins = begins.when(~before[column].eqNullSafe(F.col(column)), depth)
+        return begins
+
+    placed = finest.withColumn("first", first_level(*keys)).withColumn("first_in_month", first_level("month", *HOTEL_KEY))
+    levels = range(len(PLACE_LEVELS))
+    users = {f"{first}_{depth}": F.col("user_id").isNotNull() & (F.col(first) <= depth) for first in ("first", "first_in_month") for depth in levels}
+    markets = placed.groupBy(*keys).agg(
+        F.sum("searches").alias("searches"), F.sum("bookings").alias("bookings"), *[F.count_if(new).alias(c) for c, new in users.items()]
+    )
+    groupings = [[*HOTEL_KEY[:depth], *months] for depth in levels for months in ([], ["month"])]
+    totals = markets.groupingSets([[F.col(c) for c in group] for group in groupings], *keys).agg(
+        (len(HOTEL_KEY) - sum(F.grouping(c).cast("int") for c in HOTEL_KEY)).alias("depth"),
         (F.grouping("month") == 1).alias("all_months"),
-        F.sum("searches").alias("searches"),
-        F.sum("bookings").alias("bookings"),
-        F.count_distinct("user_id").alias("users"),
+        *[F.sum(c).alias(c) for c in ("searches", "bookings", *users)],
         F.count("*").alias("rows"),
     )
-    level = F.element_at(F.lit(list(PLACE_LEVELS)), len(PLACE_LEVELS) - F.col("unused"))
+    at_level = lambda values: F.element_at(F.array(*values), F.col("depth") + 1)
+    counted = F.when(F.col("all_months"), at_level([f"first_{d}" for d in levels])).otherwise(at_level([f"first_in_month_{d}" for d in levels]))
     # An empty log has a grand total, but no group with rows.
-    return totals.where("rows > 0").select(level.alias("level"), "all_months", *keys, "searches", "bookings", "users")
+    return totals.where("rows > 0").select(
+        at_level([F.lit(level) for level in PLACE_LEVELS]).alias("level"), "all_months", *keys, "searches", "bookings", counted.alias("users")
+    )
 
 
 def best_stretches(counts: np.ndarray, shortest: int = SHORTEST_STRETCH, penalty: float = STRETCH_PENALTY) -> list[int]:

@@ -52,3 +52,8 @@ def test_single_partition_result_has_one_partition(spark, sf001):
     df = jobs.single_partition_result(spark, sf001)
     assert df.rdd.getNumPartitions() == 1
     assert [r["rank"] for r in df.collect()] == list(range(1, 11))
+
+
+def test_subtotals_lay_out_markets_and_months_but_no_users(spark, sf001):
+    laid_out = [line for line in plan_text(jobs.demand_subtotals(spark, sf001)).splitlines() if "Expand" in line]
+    assert laid_out and not any("user_id" in line for line in laid_out)
