@@ -91,7 +91,8 @@ def crawler_users(events: DataFrame) -> DataFrame:
     """Users with a session as long as only a machine's, and the median pause between their events.
 
     The median comes from a sketch that tasks merge, so it is an estimate. Only the
-    events of these users are put in order for it.
+    events of these users are put in order for it. They are picked by user and hour of
+    the day, so that the events of a busy crawler never meet in one task.
     """
     long_session = F.col("events") >= MACHINE_SESSION
     users = (
@@ -104,8 +105,11 @@ def crawler_users(events: DataFrame) -> DataFrame:
             F.max("events").alias("longest_session"),
         )
         .where("machine_sessions > 0")
+        .checkpoint()
     )
-    theirs = events.join(users.select("user_id"), "user_id", "left_semi")
+    hour_of_day = F.pmod(F.floor(exact_event_second() / _HOUR), F.lit(24))
+    picked = users.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))).alias("hour_of_day"))
+    theirs = events.withColumn("hour_of_day", hour_of_day).join(picked, ["user_id", "hour_of_day"], "left_semi")
     pause = F.col("after.second") - F.col("before.second")
     pauses = successive_events(theirs).groupBy("user_id").agg(
         F.percentile_approx(pause, 0.5, QUANTILE_ACCURACY).cast("double").alias("median_pause")

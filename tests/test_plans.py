@@ -57,3 +57,8 @@ def test_single_partition_result_has_one_partition(spark, sf001):
 def test_subtotals_lay_out_markets_and_months_but_no_users(spark, sf001):
     laid_out = [line for line in plan_text(jobs.demand_subtotals(spark, sf001)).splitlines() if "Expand" in line]
     assert laid_out and not any("user_id" in line for line in laid_out)
+
+
+def test_events_of_a_crawler_are_picked_in_several_tasks(spark, sf001):
+    picked = [line for line in plan_text(jobs.crawler_users(spark, sf001)).splitlines() if "LeftSemi" in line]
+    assert picked and all("hour_of_day" in line for line in picked)
