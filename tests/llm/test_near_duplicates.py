@@ -23,7 +23,7 @@ def weighted_shingles(texts):
     """Each text's shingles with count times inverse document frequency, found without the library."""
     counts = [Counter(zip(*[words(t)[k:] for k in range(5)])) for t in texts]
     frequency, total = Counter(s for c in counts for s in c), len(texts) + near_duplicates.PRIOR_DOCUMENTS
-    idf = lambda s: 1 + round(64 * log(total / frequency[s]) / log(total)) / 64
+    idf = lambda s: 1 + round(8 * log(total / frequency[s])) / 8
     return [Counter({s: n * idf(s) for s, n in c.items()}) for c in counts]
 
 
@@ -77,6 +77,15 @@ def test_a_shingle_weighs_less_the_more_documents_have_it(spark):
     assert len(set(expected)) > 50 and [found[i] for i in range(len(texts))] == expected
 
 
+def test_rare_shingles_weigh_their_full_inverse_document_frequency(spark):
+    frequencies = np.array([1, 2, 30, 5000, 1_000_000])
+    steps = near_duplicates.weight_steps(frequencies, 1_000_000)
+    assert np.abs(steps / near_duplicates.WEIGHT_STEPS - np.log(1_001_000 / frequencies)).max() <= 1 / 16
+    # Seven words of its own set each page apart from a passage that all have.
+    texts = [prose(100, 1) + "".join(f" {letter}{i}" for letter in "abcdefg") for i in range(100)]
+    assert near_duplicate_classes(documents(spark, texts)).select("class_id").distinct().count() == 100
+
+
 def test_near_copies_are_found_among_pages_with_one_template(spark):
     # Pages of a site share four fifths of their text, and each has one near copy.
     pages = [prose(200, site) + prose(50, 100 + 20 * site + page) for site in range(8) for page in range(20)]
@@ -86,7 +95,7 @@ def test_near_copies_are_found_among_pages_with_one_template(spark):
     alike = lambda a, b: similarity(shingles[a], shingles[b])
     assert max(alike(i, i + 2) for i in range(0, 38, 2)) < 0.75
     copies = [i for i in range(0, len(texts), 2) if alike(i, i + 1) >= 0.8]
-    assert len(copies) == 88 and [i for i in copies if found[i] != found[i + 1]] == []
+    assert len(copies) == 78 and [i for i in copies if found[i] != found[i + 1]] == []
 
 
 def test_no_near_copy_is_lost_on_large_sites(spark):
@@ -96,7 +105,7 @@ def test_no_near_copy_is_lost_on_large_sites(spark):
     shingles = weighted_shingles(texts)
     alike = lambda a, b: similarity(shingles[a], shingles[b])
     copies = [i for i in range(0, len(texts), 2) if alike(i, i + 1) >= 0.8]
-    assert len(copies) == 163 and [i for i in copies if found[i] != found[i + 1]] == []
+    assert len(copies) == 121 and [i for i in copies if found[i] != found[i + 1]] == []
     assert len(set(found.values())) >= 250
 
 
