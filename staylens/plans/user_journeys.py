similar_hotels: merge each user's visits before they are shuffled

Symptom: the query shuffled four times as much as it read, and read the log twice.
Evidence: on 0.08 GB, 6,476,800 rows were read and 330 MB shuffled. Visits were made distinct by one shuffle and sent to their user by another, once for each of two scans. All pairs of hotel keys were then shuffled twice more, only to look up how many users each key has.
Fix: each task merges a user's visits into a set of hotel keys, so one scan and one shuffle by user are enough, and pairs are formed from the set. The numbers of users, one row per hotel key, are broadcast.
Effect: at 1 GB of input CPU 434 -> 369 s, shuffle 1.41 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 2052 -> 1587 s, shuffle 9.89 -> 4.57 GB, spill 0.00 -> 0.05 GB, read 2.17 -> 1.08 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 496 -> 326 s, shuffle 1.50 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 872 -> 470 MB.

@@ -188,17 +188,18 @@ def similar_hotels(events: DataFrame) -> DataFrame:
     """Per hotel key, the five others whose users overlap most with its own.
 
     Similarity is the share of users of either key who looked at both; keys with a
-    single common user don't count. A user gives at most one pair for each two
-    hotel keys, and equal pairs are summed inside each task, so what is shuffled is
-    bounded by the geography.
+    single common user don't count. Each task merges a user's visits into a set of hotel
+    keys and sums equal pairs before it sends them on, so the geography bounds both. It
+    also bounds the numbers of users, one row per hotel key, which every task gets.
     """
-    visits = events.dropna(subset=["user_id", *HOTEL_KEY]).select("user_id", *HOTEL_KEY).distinct()
-    left = visits.select("user_id", F.struct(*HOTEL_KEY).alias("hotel"))
-    users = left.groupBy("hotel").agg(F.count("*").alias("users"))
-    right = left.withColumnRenamed("hotel", "partner")
+    hotels = F.sort_array(F.collect_set(F.struct(*HOTEL_KEY)))
+    visits = events.dropna(subset=["user_id", *HOTEL_KEY]).groupBy("user_id").agg(hotels.alias("hotels"))
+    users = F.broadcast(visits.select(F.explode("hotels").alias("hotel")).groupBy("hotel").agg(F.count("*").alias("users")))
+    # Places count from 0 and slices from 1, so this is what follows the hotel key in its user's set.
+    partners = F.slice("hotels", F.col("place") + 2, F.size("hotels"))
     common = (
-        left.join(right, "user_id")
-        .where("hotel < partner")
+        visits.select("hotels", F.posexplode("hotels").alias("place", "hotel"))
+        .select("hotel", F.explode(partners).alias("partner"))
         .groupBy("hotel", "partner")
         .agg(F.count("*").alias("common_users"))
         .where(F.col("common_users") >= MIN_COMMON_USERS)

@@ -11,6 +11,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(df) -> str:
+    """The plan as it ran, where steps that several branches share stand once."""
+    df.collect()
+    return plan_text(df).partition("== Initial Plan ==")[0]
+
+
 def test_combined_job_scans_the_input_once(spark, sf001):
     plan = plan_text(jobs.all_reports(spark, sf001))
     assert plan.count("FileScan parquet") == 1
@@ -62,3 +68,9 @@ def test_subtotals_lay_out_markets_and_months_but_no_users(spark, sf001):
 def test_events_of_a_crawler_are_picked_in_several_tasks(spark, sf001):
     picked = [line for line in plan_text(jobs.crawler_users(spark, sf001)).splitlines() if "LeftSemi" in line]
     assert picked and all("hour_of_day" in line for line in picked)
+
+
+def test_similar_hotels_read_the_log_once_and_join_pairs_without_a_shuffle(spark, sf001):
+    similar = jobs.similar_hotels(spark, sf001)
+    assert plan_text(similar).count("SortMergeJoin") == 0
+    assert final_plan(similar).count("FileScan parquet") == 1
