demand_subtotals: send users' markets and months to one task by a single shuffle

Symptom: the query shuffled twice as much as it read.
Evidence: on 0.08 GB, 165 MB were shuffled. A row for each user, market and month was shuffled once to sum its events (58 MB) and again to bring a user's rows together (89 MB).
Fix: events are summed per market and month, which shrinks them inside each task. Each task also merges a user's markets and months into a set, so one shuffle brings them together. Months are kept as dates until the end, and rows are compared with the one before by column, so that less is sorted. This reads a few columns of the log a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 461 -> 323 s, shuffle 1.55 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.47 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 1743 -> 1285 s, shuffle 9.42 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.86 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 705 -> 739 MB; with hot keys, at 1 GB of input CPU 487 -> 380 s, shuffle 1.57 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.47 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -30,36 +30,39 @@ _DAY = 24 * 3600
 def demand_subtotals(events: DataFrame) -> DataFrame:
     """Searches, bookings and users at every place level, by month and over all months.
 
-    ``level`` and ``all_months`` tell a subtotal from a group of missing values. The
-    log is read once and reduced to a row for each user, market and month. A user
-    counts in a group at the first of these rows that falls into it, so users add up
-    like events, and only totals of markets and months are laid out for the eight groupings.
+    ``level`` and ``all_months`` tell a subtotal from a group of missing values. Events
+    are summed per market and month inside each task. So are a user's markets and months
+    merged into a set, with which they meet in one task. A user counts in a group at the
+    first entry of their set that falls into it, so users add up like events, and only
+    totals of markets and months are laid out for the eight groupings.
     """
-    month = F.when(exact_event_second().isNotNull(), F.substring("date_time", 1, 7))
-    finest = (
-        events.withColumn("month", month)
-        .groupBy(*HOTEL_KEY, "month", "user_id")
-        .agg(F.count_if(not_booked()).alias("searches"), F.count_if(booked()).alias("bookings"))
-    )
+    day = F.date_from_unix_date(F.floor(exact_event_second() / _DAY).cast("int"))
+    dated = events.withColumn("month", F.trunc(day, "month"))
     keys = [*HOTEL_KEY, "month"]
+    demand = dated.groupBy(*keys).agg(F.count_if(not_booked()).alias("searches"), F.count_if(booked()).alias("bookings"))
+    visits = (
+        dated.where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(F.collect_set(F.struct(*keys)).alias("visits"))
+        .select("user_id", F.inline("visits"))
+    )
 
     def first_level(*order: str) -> Column:
-        """The widest place level at which a user's row begins a new group, if their rows come in this order."""
-        before = F.lag(F.struct(*order)).over(Window.partitionBy("user_id").orderBy(*order))
-        same = F.lit(True)
+        """The widest place level at which a user's visit begins a new group, if their visits come in this order."""
+        in_order = Window.partitionBy("user_id").orderBy(*order)
+        changes = {column: ~F.lag(column).over(in_order).eqNullSafe(F.col(column)) for column in order}
+        begins = F.when(F.row_number().over(in_order) == 1, 0)
         for column in order[: order.index(HOTEL_KEY[0])]:
-            same = same & before[column].eqNullSafe(F.col(column))
-        begins = F.when(before.isNull() | ~same, 0)
+            begins = begins.when(changes[column], 0)
         for depth, column in enumerate(HOTEL_KEY, 1):
-            begins = begins.when(~before[column].eqNullSafe(F.col(column)), depth)
+            begins = begins.when(changes[column], depth)
         return begins
 
-    placed = finest.withColumn("first", first_level(*keys)).withColumn("first_in_month", first_level("month", *HOTEL_KEY))
+    placed = visits.withColumn("first", first_level(*keys)).withColumn("first_in_month", first_level("month", *HOTEL_KEY))
     levels = range(len(PLACE_LEVELS))
-    users = {f"{first}_{depth}": F.col("user_id").isNotNull() & (F.col(first) <= depth) for first in ("first", "first_in_month") for depth in levels}
-    markets = placed.groupBy(*keys).agg(
-        F.sum("searches").alias("searches"), F.sum("bookings").alias("bookings"), *[F.count_if(new).alias(c) for c, new in users.items()]
-    )
+    users = {f"{first}_{depth}": F.col(first) <= depth for first in ("first", "first_in_month") for depth in levels}
+    visitors = placed.groupBy(*keys).agg(*[F.count_if(new).alias(c) for c, new in users.items()])
+    markets = demand.unionByName(visitors, allowMissingColumns=True)
     groupings = [[*HOTEL_KEY[:depth], *months] for depth in levels for months in ([], ["month"])]
     totals = markets.groupingSets([[F.col(c) for c in group] for group in groupings], *keys).agg(
         (len(HOTEL_KEY) - sum(F.grouping(c).cast("int") for c in HOTEL_KEY)).alias("depth"),
@@ -71,7 +74,13 @@ def demand_subtotals(events: DataFrame) -> DataFrame:
     counted = F.when(F.col("all_months"), at_level([f"first_{d}" for d in levels])).otherwise(at_level([f"first_in_month_{d}" for d in levels]))
     # An empty log has a grand total, but no group with rows.
     return totals.where("rows > 0").select(
-        at_level([F.lit(level) for level in PLACE_LEVELS]).alias("level"), "all_months", *keys, "searches", "bookings", counted.alias("users")
+        at_level([F.lit(level) for level in PLACE_LEVELS]).alias("level"),
+        "all_months",
+        *HOTEL_KEY,
+        F.substring(F.col("month").cast("string"), 1, 7).alias("month"),
+        "searches",
+        "bookings",
+        F.coalesce(counted, F.lit(0)).alias("users"),
     )
 
 

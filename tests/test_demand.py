@@ -1,21 +1,41 @@
-"""Shifts in demand against a search of every way to divide it, and flow scores against a dense solution."""
+"""Subtotals against a count of every group, shifts in demand against a search of every way to divide it, flow scores against a dense solution."""
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 from math import isclose, log
 
 import numpy as np
 
 from staylens import jobs
-from staylens.plans.demand import FOLLOW, best_stretches, demand_shifts, hotel_flow_rank
+from staylens.plans.demand import FOLLOW, PLACE_LEVELS, best_stretches, demand_shifts, demand_subtotals, hotel_flow_rank
 from staylens.schema import HOTEL_KEY
 from staylens.sources import read_tracked_events
 from tests.test_event_load import exact_time
 
 
+def test_subtotals_match_a_count_of_every_group(spark):
+    # Made-up events for the test: every mix of missing and given values, and each event once or twice.
+    times = {"2014-01-05 10:00:00": "2014-01", "2014-02-28 23:59:59": "2014-02", "0001-01-01 00:00:00": "0001-01", "2014-02-30 10:00:00": None, "2014-01-05": None, None: None}
+    mixes = product((1, None), (10, None), (100, 200, None), times, (7, 8, None), (0, 1, 2, None))
+    rows = [mix for i, mix in enumerate(mixes) for _ in range(1 + i % 2) if i % 7]
+    events = spark.createDataFrame(rows, ", ".join(f"{key} int" for key in HOTEL_KEY) + ", date_time string, user_id int, is_booking int")
+    groups = defaultdict(list)
+    for *key, time, user, booking in rows:
+        for depth, level in enumerate(PLACE_LEVELS):
+            place = (*key[:depth], *[None] * (3 - depth))
+            groups[level, True, *place, None].append((booking, user))
+            groups[level, False, *place, times[time]].append((booking, user))
+    expected = {
+        (*group, sum(b == 0 for b, _ in found), sum(b == 1 for b, _ in found), len({u for _, u in found} - {None})) for group, found in groups.items()
+    }
+    found = [tuple(r) for r in demand_subtotals(events).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert demand_subtotals(events.limit(0)).isEmpty()
+
+
 def score(counts, begins, penalty):
     ends = [*begins[1:], len(counts)]
     parts = [(sum(counts[a:b]), b - a) for a, b in zip(begins, ends)]

@@ -65,6 +65,11 @@ def test_subtotals_lay_out_markets_and_months_but_no_users(spark, sf001):
     assert laid_out and not any("user_id" in line for line in laid_out)
 
 
+def test_subtotals_send_users_to_one_task_by_a_single_shuffle(spark, sf001):
+    exchanges = [line for line in plan_text(jobs.demand_subtotals(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("user_id" in line for line in exchanges) == 1
+
+
 def test_events_of_a_crawler_are_picked_in_several_tasks(spark, sf001):
     picked = [line for line in plan_text(jobs.crawler_users(spark, sf001)).splitlines() if "LeftSemi" in line]
     assert picked and all("hour_of_day" in line for line in picked)
