@@ -75,7 +75,15 @@ def test_events_of_a_crawler_are_picked_in_several_tasks(spark, sf001):
     assert picked and all("hour_of_day" in line for line in picked)
 
 
-def test_similar_hotels_read_the_log_once_and_join_pairs_without_a_shuffle(spark, sf001):
-    similar = jobs.similar_hotels(spark, sf001)
-    assert plan_text(similar).count("SortMergeJoin") == 0
-    assert final_plan(similar).count("FileScan parquet") == 1
+def test_similar_hotels_read_the_log_once(spark, sf001):
+    assert final_plan(jobs.similar_hotels(spark, sf001)).count("FileScan parquet") == 1
+
+
+def test_pairs_of_similar_hotels_are_joined_without_a_shuffle(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if every table were large
+    try:
+        assert "SortMergeJoin" not in plan_text(jobs.similar_hotels(spark, sf001))
+    finally:
+        spark.conf.set(threshold, before)
