demand_subtotals: describe more plainly how users are brought together

Symptom: one sentence of the description was hard to follow.
Evidence: it described two steps at once, sums of events and sets of users.
Fix: each step is named in turn.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 461 -> 323 s, shuffle 1.55 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.47 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 1743 -> 1285 s, shuffle 9.42 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.86 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 705 -> 739 MB; with hot keys, at 1 GB of input CPU 487 -> 380 s, shuffle 1.57 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.47 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -30,11 +30,11 @@ _DAY = 24 * 3600
 def demand_subtotals(events: DataFrame) -> DataFrame:
     """Searches, bookings and users at every place level, by month and over all months.
 
-    ``level`` and ``all_months`` tell a subtotal from a group of missing values. Events
-    are summed per market and month inside each task. So are a user's markets and months
-    merged into a set, with which they meet in one task. A user counts in a group at the
-    first entry of their set that falls into it, so users add up like events, and only
-    totals of markets and months are laid out for the eight groupings.
+    ``level`` and ``all_months`` tell a subtotal from a group of missing values. Each task
+    sums its events per market and month, and merges each user's markets and months into a
+    set before it sends them on. A user counts in a group at the first entry of their set
+    that falls into it, so users add up like events, and only totals of markets and months
+    are laid out for the eight groupings.
     """
     day = F.date_from_unix_date(F.floor(exact_event_second() / _DAY).cast("int"))
     dated = events.withColumn("month", F.trunc(day, "month"))
